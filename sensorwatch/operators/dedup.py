@@ -43,21 +43,22 @@ def first_deliveries(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 def deduplicated_readings(records: DataFrame) -> DataFrame:
     """Decoded readings of first deliveries only (redeliveries removed).
 
-    Values are decoded before the shuffle, so only the key, the digest and the
-    four typed fields travel, not the raw payload.
+    Copies carry byte-equal values, so they decode alike and any one of them
+    stands for the group: the aggregate keeps fixed-width fields only and stays
+    a hash aggregate with a map-side combine. Values are decoded before the
+    shuffle, so only the key, the digest and four typed fields travel.
     """
-    carried = tuple(f"_r_{c}" for c in READING_FIELDS)
-    flat = records.select(
-        "key", "value", "topic", "partition", "offset", "timestamp",
-        parse_reading(F.col("value")).alias("_r"),
-    ).select(
-        "key", "value", "topic", "partition", "offset", "timestamp",
-        *[F.col(f"_r.{c}").alias(f"_r_{c}") for c in READING_FIELDS],
-    )
-    kept = first_deliveries(flat, carry=carried)
-    return kept.select(
-        "topic", "partition", "offset", *[F.col(f"_r_{c}").alias(c) for c in READING_FIELDS]
+    parsed = records.select("key", "value", parse_reading(F.col("value")).alias("_r"))
+    fields = [F.col(f"_r.{c}").alias(c) for c in READING_FIELDS]
+    unkeyed = parsed.where(F.col("key").isNull()).select(*fields)
+    keyed = (
+        parsed.where(F.col("key").isNotNull())
+        .select("key", _value_digest(F.col("value")).alias("_digest"), *fields)
+        .groupBy("key", "_digest")
+        .agg(*[F.first(c).alias(c) for c in READING_FIELDS])
+        .select(*READING_FIELDS)
     )
+    return unkeyed.unionByName(keyed)
 
 
 def distinct_archive_rows(archive: DataFrame) -> DataFrame:

@@ -64,3 +64,43 @@ def match_rules(windows: DataFrame, rules: DataFrame, rule_keys: tuple[str, ...]
     return windows.join(side, _side_test(), "inner").select(
         *rule_keys, *windows.columns, "rule_id", "code", "message"
     )
+
+
+# Rule tables up to this many rows are inlined into the plan as a literal array.
+INLINE_RULE_LIMIT = 1_000
+
+
+def match_rules_inline(windows: DataFrame, rules: DataFrame, limit: int = INLINE_RULE_LIMIT) -> DataFrame:
+    """Like :func:`match_rules`, with the rules compiled into the query as literals.
+
+    The rule table is read once (its size is checked first) and each window is
+    tested against the literal array in the same stage as the aggregate, so no
+    join or broadcast runs per micro-batch. Larger tables fall back to the join.
+    """
+    if rules.count() > limit:
+        return match_rules(windows, rules)
+    rows = rules.select("id", "humidity_min", "humidity_max", "temperature_min", "temperature_max",
+                        "code", "message").collect()
+    literal = F.array(*[
+        F.struct(
+            F.lit(r["id"]).cast("int").alias("rule_id"),
+            F.lit(r["humidity_min"]).cast("double").alias("_h_min"),
+            F.lit(r["humidity_max"]).cast("double").alias("_h_max"),
+            F.lit(r["temperature_min"]).cast("double").alias("_t_min"),
+            F.lit(r["temperature_max"]).cast("double").alias("_t_max"),
+            F.lit(r["code"]).cast("string").alias("code"),
+            F.lit(r["message"]).cast("string").alias("message"),
+        )
+        for r in rows
+    ])
+    if not rows:
+        return windows.select(*windows.columns, F.lit(None).cast("int").alias("rule_id"),
+                              F.lit(None).cast("string").alias("code"),
+                              F.lit(None).cast("string").alias("message")).where(F.lit(False))
+
+    def broken(rule):
+        return breaks_rule(F.col("t_avg"), F.col("h_avg"), rule["_t_min"], rule["_t_max"],
+                           rule["_h_min"], rule["_h_max"])
+
+    hits = windows.select(*windows.columns, F.explode(F.filter(literal, broken)).alias("_rule"))
+    return hits.select(*windows.columns, "_rule.rule_id", "_rule.code", "_rule.message")

@@ -47,7 +47,7 @@ def closed_window_alerts(
 ) -> DataFrame:
     """Alert records (topic, key, value) for windows the watermark has closed."""
     windows = win.streaming_window_averages(readings, delay, length_seconds, slide_seconds, scale)
-    return encode_alerts(route_alerts(rl.match_rules(windows, rules), routes))
+    return encode_alerts(route_alerts(rl.match_rules_inline(windows, rules), routes))
 
 
 def alert_records_stream(records: DataFrame, rules: DataFrame, **kw) -> DataFrame:
