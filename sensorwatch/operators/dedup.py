@@ -18,26 +18,36 @@ def _value_digest(value: F.Column) -> F.Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def first_deliveries(records: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def _copy_group(records: DataFrame) -> list[F.Column]:
+    """Grouping columns under which copies meet and nothing else does.
+
+    Keyed records group by (key, value digest). A record without a key is always
+    kept, so it forms a group of its own, named by its (topic, partition, offset).
+    One pass over the table serves both kinds of record.
+    """
+    keyed = F.col("key").isNotNull()
+    return [
+        F.col("key").alias("_key"),
+        F.when(keyed, _value_digest(F.col("value"))).alias("_digest"),
+        F.when(~keyed, F.struct("topic", "partition", "offset")).alias("_alone"),
+    ]
+
+
+def first_deliveries(records: DataFrame) -> DataFrame:
     """Keep the first delivery of each record; drop its redeliveries.
 
     Copies share a non-null key and an equal value. The copy with the smallest
-    broker timestamp, then partition, then offset is kept. Records without a key
-    are always kept and never shuffled. ``carry`` names extra columns to return
-    with each kept record (they must be equal across copies, e.g. decoded fields).
+    broker timestamp, then partition, then offset is kept; records without a key
+    are always kept. A hot group of copies collapses in the map-side combine.
 
-    Returns topic, partition, offset and the carried columns.
+    Returns topic, partition and offset of every kept record.
     """
-    ident = ["topic", "partition", "offset", *carry]
-    unkeyed = records.where(F.col("key").isNull()).select(*ident)
-    order = F.struct("timestamp", "partition", "offset", "topic", *carry)
-    keyed = (
-        records.where(F.col("key").isNotNull())
-        .groupBy("key", _value_digest(F.col("value")).alias("_digest"))
+    order = F.struct("timestamp", "partition", "offset", "topic")
+    return (
+        records.groupBy(*_copy_group(records))
         .agg(F.min(order).alias("_first"))
-        .select(*[F.col(f"_first.{c}").alias(c) for c in ident])
+        .select(*[F.col(f"_first.{c}").alias(c) for c in ("topic", "partition", "offset")])
     )
-    return unkeyed.unionByName(keyed)
 
 
 def deduplicated_readings(records: DataFrame) -> DataFrame:
@@ -46,19 +56,16 @@ def deduplicated_readings(records: DataFrame) -> DataFrame:
     Copies carry byte-equal values, so they decode alike and any one of them
     stands for the group: the aggregate keeps fixed-width fields only and stays
     a hash aggregate with a map-side combine. Values are decoded before the
-    shuffle, so only the key, the digest and four typed fields travel.
+    shuffle, so only the grouping columns and four typed fields travel.
     """
-    parsed = records.select("key", "value", parse_reading(F.col("value")).alias("_r"))
+    parsed = records.select("key", "value", "topic", "partition", "offset", parse_reading(F.col("value")).alias("_r"))
     fields = [F.col(f"_r.{c}").alias(c) for c in READING_FIELDS]
-    unkeyed = parsed.where(F.col("key").isNull()).select(*fields)
-    keyed = (
-        parsed.where(F.col("key").isNotNull())
-        .select("key", _value_digest(F.col("value")).alias("_digest"), *fields)
-        .groupBy("key", "_digest")
+    return (
+        parsed.select(*_copy_group(parsed), *fields)
+        .groupBy("_key", "_digest", "_alone")
         .agg(*[F.first(c).alias(c) for c in READING_FIELDS])
         .select(*READING_FIELDS)
     )
-    return unkeyed.unionByName(keyed)
 
 
 def distinct_archive_rows(archive: DataFrame) -> DataFrame:

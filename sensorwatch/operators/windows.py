@@ -45,12 +45,20 @@ def assign_windows(
     """
     per_reading = -(-length_seconds // slide_seconds)
     offsets = F.array(*[F.lit(j * slide_seconds * _US) for j in range(per_reading)])
+    # Rows without a time get null starts and are dropped after the explode: a
+    # filter on the decoded time itself would be pushed below the decoding and
+    # make Spark parse every value twice.
+    # The offsets are a literal array, so nothing Spark infers from the explode
+    # refers to the decoded time.
     starts = (
-        readings.where(F.col(ts).isNotNull())
-        .select(*keep, F.col(ts).alias("_ts"), slide_floor_us(F.col(ts), slide_seconds).alias("_floor"))
-        .select(*keep, "_ts", F.explode(F.transform(offsets, lambda o: F.col("_floor") - o)).alias("_start"))
+        readings.select(*keep, F.col(ts).alias("_ts"), slide_floor_us(F.col(ts), slide_seconds).alias("_floor"))
+        .select(*keep, "_ts", "_floor", F.explode(offsets).alias("_offset"))
+        .select(*keep, "_ts", (F.col("_floor") - F.col("_offset")).alias("_start"))
     )
-    return starts.where(F.unix_micros("_ts") < F.col("_start") + F.lit(length_seconds * _US)).select(
+    # coalesce keeps the test null-tolerant, so Spark infers no not-null filter
+    # on the time that it would push below the decoding.
+    inside = F.coalesce(F.unix_micros("_ts") < F.col("_start") + F.lit(length_seconds * _US), F.lit(False))
+    return starts.where(inside).select(
         *keep,
         F.timestamp_micros("_start").alias("window_start"),
         F.timestamp_micros(F.col("_start") + F.lit(length_seconds * _US)).alias("window_end"),
@@ -77,11 +85,17 @@ def bucket_parts(
     ts: str = "timestamp",
     keys: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Mergeable partial aggregates per slide-long time bucket (``bucket_us``)."""
+    """Mergeable partial aggregates per slide-long time bucket (``bucket_us``).
+
+    Readings without a time form a null bucket, recognised after the aggregate
+    by its zero count of times. A filter on the time or the bucket key would be
+    pushed below the decoding and make Spark parse every value twice.
+    """
     return (
-        readings.where(F.col(ts).isNotNull())
-        .groupBy(*keys, slide_floor_us(F.col(ts), slide_seconds).alias("bucket_us"))
-        .agg(*measure_aggs(scale))
+        readings.groupBy(*keys, slide_floor_us(F.col(ts), slide_seconds).alias("bucket_us"))
+        .agg(*measure_aggs(scale), F.count(F.col(ts)).alias("_timed"))
+        .where(F.col("_timed") > 0)
+        .drop("_timed")
     )
 
 
