@@ -51,7 +51,9 @@ def decode_alerts(records: DataFrame, keep: tuple[str, ...] = ("topic", "partiti
     window_start and window_end stay the texts as written; alert_time is the
     payload's timestamp read as a UTC time. Bad values give nulls.
     """
-    parsed = records.select(*keep, parse_alert(F.col("value")).alias("_a"))
+    # Emitted through a generator so that filters on decoded fields are not
+    # pushed below it and the value is parsed once (see decode_readings).
+    parsed = records.select(*keep, F.inline(F.array(F.struct(parse_alert(F.col("value")).alias("_a")))))
     return parsed.select(
         *keep,
         F.col("_a.window.start").alias("window_start"),

@@ -17,8 +17,10 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> Da
     Bad values give nulls, never errors. Only ``value`` and the kept columns are
     read from storage.
     """
-    parsed = records.select(*keep, parse_reading(F.col("value")).alias("_r"))
-    return parsed.select(*keep, *[F.col(f"_r.{c}").alias(c) for c in READING_FIELDS])
+    # The parsed struct is emitted through a generator: a later filter on a
+    # decoded field cannot be pushed below a generator, so Spark never inlines
+    # the parse into that filter and every value is parsed exactly once.
+    return records.select(*keep, F.inline(F.array(parse_reading(F.col("value")))))
 
 
 def readings_only(records: DataFrame) -> DataFrame:
