@@ -83,7 +83,3 @@ class HadoopFs:
 
     def children(self, p: str) -> list[str]:
         return [s.getPath().getName() for s in self._fs.listStatus(self._path(p))]
-
-    def delete_own(self, p: str) -> None:
-        """Remove a folder this process made earlier in the same run."""
-        self._fs.delete(self._path(p), True)
