@@ -24,7 +24,7 @@ def readings_decode_rejects(spark: SparkSession, folder: str, out: str | None =
     """Quarantine records whose decoded time is null into a table, and return it."""
     use_utc(spark)
     out = out or work_dir(spark, "reading-rejects")
-    dec.decode_rejects(tables.reading_records(spark, folder)).write.mode("overwrite").parquet(out)
+    dec.decode_rejects(tables.reading_records(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -59,7 +59,7 @@ def readings_dedup(spark: SparkSession, folder: str, out: str | None = None) ->
     """Write the identities of first deliveries (redeliveries dropped) as a table."""
     use_utc(spark)
     out = out or work_dir(spark, "readings-dedup")
-    dedup.first_deliveries(tables.reading_records(spark, folder)).write.mode("overwrite").parquet(out)
+    dedup.first_deliveries(tables.reading_records(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -73,7 +73,7 @@ def sensor_readings_dedup(spark: SparkSession, folder: str, out: str | None = No
     """Write the archive without exact repeats, with the number of copies of each row."""
     use_utc(spark)
     out = out or work_dir(spark, "archive-dedup")
-    dedup.distinct_archive_rows(tables.sensor_readings(spark, folder)).write.mode("overwrite").parquet(out)
+    dedup.distinct_archive_rows(tables.sensor_readings(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
 
 
