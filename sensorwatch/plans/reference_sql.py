@@ -251,3 +251,59 @@ FROM pairs LEFT JOIN marks USING (batch)
 WHERE (mark_ms IS NULL OR (start_s + 60) * 1000 > mark_ms)
   AND (start_s + 60) * 1000 <= (SELECT max(mark_ms) FROM marks)
 GROUP BY 1"""
+
+
+def _stream_windows(delay_ms: int) -> str:
+    """Windows a watermarked stream emits when the records arrive one broker hour
+    per micro-batch, followed by one empty batch.
+
+    W(k) is the greatest reading time (ms) of batches 0..k minus the delay. A
+    reading of batch n counts toward a window if n < 2 or the window ends after
+    W(n-2); a window is emitted if it counted a reading and ends by the last W.
+    """
+    return f"""
+hours AS (SELECT DISTINCT epoch_us(broker_ts) // 3600000000 AS hour FROM decoded),
+numbered AS (SELECT hour, row_number() OVER (ORDER BY hour) - 1 AS batch FROM hours),
+timed AS (
+  SELECT d.ts, d.temperature, d.humidity, n.batch
+  FROM decoded d JOIN numbered n ON epoch_us(d.broker_ts) // 3600000000 = n.hour
+  WHERE d.ts IS NOT NULL
+),
+tops AS (
+  SELECT n.batch, max(epoch_us(t.ts)) // 1000 AS top_ms
+  FROM numbered n LEFT JOIN timed t USING (batch) GROUP BY n.batch
+),
+marks AS (SELECT batch, max(top_ms) OVER (ORDER BY batch) - {delay_ms} AS mark_ms FROM tops),
+all_pairs AS (
+  SELECT t.batch, (CAST(floor(epoch_us(t.ts) / 30000000) AS BIGINT) - i) * 30 AS start_s, t.temperature, t.humidity
+  FROM timed t, range(2) AS hop(i)
+),
+counted AS (
+  SELECT p.* FROM all_pairs p LEFT JOIN marks m ON m.batch = p.batch - 2
+  WHERE p.batch < 2 OR m.mark_ms IS NULL OR (p.start_s + 60) * 1000 > m.mark_ms
+),
+emitted AS (
+  SELECT start_s, make_timestamp(start_s * 1000000) AS window_start,
+         make_timestamp((start_s + 60) * 1000000) AS window_end,
+         {_mean('temperature')} AS t_avg, {_mean('humidity')} AS h_avg, count(*) AS n
+  FROM counted GROUP BY start_s
+  HAVING (start_s + 60) * 1000 <= (SELECT max(mark_ms) FROM marks)
+)"""
+
+
+STREAM_CLOSED_WINDOW_AVERAGES_SQL = f"""WITH {_DECODED}, {_stream_windows(10_000)}
+SELECT window_start, window_end, t_avg, h_avg FROM emitted"""
+
+STREAM_WINDOW_AVERAGES_LONG_DELAY_SQL = f"""WITH {_DECODED}, {_stream_windows(120_000)}
+SELECT window_start, window_end, t_avg, h_avg FROM emitted"""
+
+STREAM_LATE_DATA_COUNTS_SQL = f"""WITH {_DECODED}, {_stream_windows(10_000)},
+totals AS (SELECT start_s, count(*) AS total FROM all_pairs GROUP BY start_s)
+SELECT e.window_start, e.n, t.total - e.n AS n_dropped FROM emitted e JOIN totals t USING (start_s)"""
+
+# Routed alerts of the emitted windows, without the processing time.
+SENSOR_ALERT_STREAM_SQL = f"""WITH {_DECODED}, {_stream_windows(10_000)}
+SELECT * FROM (
+  SELECT {_ROUTE} AS topic, w.window_start, w.window_end, w.t_avg, w.h_avg, r.code, r.message
+  FROM emitted w JOIN alert_rules r ON {_BAND}
+) WHERE topic IS NOT NULL"""
