@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.wire import parse_reading
@@ -14,7 +16,7 @@ from sensorwatch.operators.windows import window_averages
 from sensorwatch.plans.alerts import alerts_from_readings
 from sensorwatch.schemas import READING_SCHEMA, RULE_SCHEMA
 from sensorwatch.sources.rule_sheets import load_sheets, validate_sheets
-from sensorwatch.sources.rules import DEFAULT_RULES
+from sensorwatch.sources.rules import DEFAULT_RULES, load_rules
 from sensorwatch.sources.topics import BrokerConnection, source_options
 
 START = dt.datetime(2024, 1, 1)
@@ -156,3 +158,20 @@ def test_broker_options():
     assert opts["startingOffsets"] == "earliest" and opts["maxOffsetsPerTrigger"] == "100"
     assert opts["failOnDataLoss"] == "false"
     assert 'password="p\\"w"' in opts["kafka.sasl.jaas.config"]
+
+
+def test_rule_file_is_read_with_its_header_checked(spark, tmp_path):
+    good = tmp_path / "rules.csv"
+    good.write_text(
+        "id,humidity_min,humidity_max,temperature_min,temperature_max,code,message\n"
+        '1,0,40,-999,-999,101,"Dry, very ""dry"""\n4,-999,-999,40,300,104,It\'s too hot\n'
+    )
+    rows = {r.id: r for r in load_rules(spark, str(good)).collect()}
+    assert rows[1].message == 'Dry, very "dry"' and rows[4].temperature_min == 40.0
+    swapped = tmp_path / "swapped.csv"
+    swapped.write_text(
+        "id,temperature_min,temperature_max,humidity_min,humidity_max,code,message\n1,-999,-999,0,40,101,x\n"
+    )
+    with pytest.raises(Exception):
+        load_rules(spark, str(swapped)).collect()
+    assert [r.code for r in load_rules(spark).collect()] == ["101", "102", "103", "104"]
