@@ -79,28 +79,26 @@ def match_rules_inline(windows: DataFrame, rules: DataFrame, limit: int = INLINE
     """
     if rules.count() > limit:
         return match_rules(windows, rules)
-    rows = rules.select("id", "humidity_min", "humidity_max", "temperature_min", "temperature_max",
-                        "code", "message").collect()
+    rows = _rule_side(rules).collect()
+    if not rows:
+        return match_rules(windows, rules)
     literal = F.array(*[
         F.struct(
-            F.lit(r["id"]).cast("int").alias("rule_id"),
-            F.lit(r["humidity_min"]).cast("double").alias("_h_min"),
-            F.lit(r["humidity_max"]).cast("double").alias("_h_max"),
-            F.lit(r["temperature_min"]).cast("double").alias("_t_min"),
-            F.lit(r["temperature_max"]).cast("double").alias("_t_max"),
+            F.lit(r["rule_id"]).cast("int").alias("rule_id"),
+            F.lit(r["_h_min"]).cast("double").alias("_h_min"),
+            F.lit(r["_h_max"]).cast("double").alias("_h_max"),
+            F.lit(r["_t_min"]).cast("double").alias("_t_min"),
+            F.lit(r["_t_max"]).cast("double").alias("_t_max"),
             F.lit(r["code"]).cast("string").alias("code"),
             F.lit(r["message"]).cast("string").alias("message"),
         )
         for r in rows
     ])
-    if not rows:
-        return windows.select(*windows.columns, F.lit(None).cast("int").alias("rule_id"),
-                              F.lit(None).cast("string").alias("code"),
-                              F.lit(None).cast("string").alias("message")).where(F.lit(False))
 
     def broken(rule):
-        return breaks_rule(F.col("t_avg"), F.col("h_avg"), rule["_t_min"], rule["_t_max"],
-                           rule["_h_min"], rule["_h_max"])
+        return breaks_rule(
+            F.col("t_avg"), F.col("h_avg"), rule["_t_min"], rule["_t_max"], rule["_h_min"], rule["_h_max"]
+        )
 
     hits = windows.select(*windows.columns, F.explode(F.filter(literal, broken)).alias("_rule"))
     return hits.select(*windows.columns, "_rule.rule_id", "_rule.code", "_rule.message")
