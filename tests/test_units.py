@@ -175,3 +175,10 @@ def test_rule_file_is_read_with_its_header_checked(spark, tmp_path):
     with pytest.raises(Exception):
         load_rules(spark, str(swapped)).collect()
     assert [r.code for r in load_rules(spark).collect()] == ["101", "102", "103", "104"]
+
+
+def test_every_job_is_runnable_by_name():
+    from sensorwatch.jobs import _NAMES, all_jobs
+
+    jobs = all_jobs()
+    assert set(jobs) == set(_NAMES) and all(callable(j) for j in jobs.values())
