@@ -18,6 +18,8 @@ from tests import simulate
 from tests.compare import assert_same_rows
 
 EPOCH = dt.datetime(1970, 1, 1)
+# the default rules plus a made-up fifth rule that only the second run of a rule change sees
+TEST_RULES = DEFAULT_RULES + [(5, -999.0, -999.0, 25.0, 35.0, "104", "Warm band")]
 BASE = dt.datetime(2026, 3, 2, 0, 0, 0)
 US = 1_000_000
 
@@ -69,7 +71,7 @@ def folder(spark):
     rows, batches, hours = build_records()
     root = tempfile.mkdtemp(prefix="sensorwatch-stream-")
     spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "reading_records.parquet"))
-    spark.createDataFrame(DEFAULT_RULES, RULE_SCHEMA).write.parquet(os.path.join(root, "alert_rules.parquet"))
+    spark.createDataFrame(TEST_RULES, RULE_SCHEMA).write.parquet(os.path.join(root, "alert_rules.parquet"))
     return root, batches, hours
 
 
@@ -125,7 +127,7 @@ def _alert_rows(emitted, rules):
 def test_alert_stream_equals_model(spark, folder):
     root, batches, _ = folder
     got = sa.sensor_alert_stream(spark, root).drop("alert_time").collect()
-    assert_same_rows(got, _alert_rows(simulate.run(batches + [[]]), DEFAULT_RULES))
+    assert_same_rows(got, _alert_rows(simulate.run(batches + [[]]), TEST_RULES))
 
 
 def test_resume_counts_the_closing_batch_of_the_first_run(spark, folder):
@@ -136,7 +138,7 @@ def test_resume_counts_the_closing_batch_of_the_first_run(spark, folder):
     second = [b for h, b in zip(hours, batches) if h >= cut_hour]
     emitted = simulate.run(first + [[]] + second + [[]])
     got = sa.sensor_alert_stream_resume(spark, root, restart_at=restart_at).drop("alert_time").collect()
-    expected = _alert_rows(emitted, DEFAULT_RULES)
+    expected = _alert_rows(emitted, TEST_RULES)
     assert_same_rows(got, expected)
     keys = [(r[1], r[5]) for r in got]
     assert len(keys) == len(set(keys)), "an alert was written twice"
@@ -151,8 +153,8 @@ def test_rule_change_applies_from_the_restart(spark, folder):
     before = simulate.run(first + [[]])
     everything = simulate.run(first + [[]] + second + [[]])
     after = {s: v for s, v in everything.items() if s not in before}
-    # the test table holds only the default rules, so the two runs judge alike
-    expected = _alert_rows(before, DEFAULT_RULES) + _alert_rows(after, DEFAULT_RULES)
+    expected = _alert_rows(before, TEST_RULES[:4]) + _alert_rows(after, TEST_RULES)
+    assert any(r[5] == "104" and r[6] == "Warm band" for r in expected), "the fifth rule should fire after the restart"
     got = sa.sensor_alert_stream_rule_change(spark, root, restart_at=restart_at).drop("alert_time").collect()
     assert_same_rows(got, expected)
 
