@@ -11,6 +11,16 @@ RECORD_ID = ("topic", "partition", "offset")
 READING_FIELDS = ("sensor_id", "timestamp", "temperature", "humidity")
 
 
+def _number_or_null(measure: str) -> F.Column:
+    """Spark's JSON reader turns the texts "Infinity", "+INF", "-INF" and the like
+    into infinite doubles; a measure given as text other than "NaN" is null. Only
+    rows whose value is already infinite run the text test."""
+    x = F.col(measure)
+    infinite = (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
+    quoted = utf8(F.col("_value")).rlike(f'"{measure}"\\s*:\\s*"')
+    return F.when(infinite & quoted, F.lit(None).cast("double")).otherwise(x).alias(measure)
+
+
 def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
     """One row per record: the kept record columns plus the four reading fields.
 
@@ -20,7 +30,10 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> Da
     # The parsed struct is emitted through a generator: a later filter on a
     # decoded field cannot be pushed below a generator, so Spark never inlines
     # the parse into that filter and every value is parsed exactly once.
-    return records.select(*keep, F.inline(F.array(parse_reading(F.col("value")))))
+    parsed = records.select(*keep, F.col("value").alias("_value"), F.inline(F.array(parse_reading(F.col("value")))))
+    return parsed.select(
+        *keep, "sensor_id", "timestamp", _number_or_null("temperature"), _number_or_null("humidity")
+    )
 
 
 def readings_only(records: DataFrame) -> DataFrame:

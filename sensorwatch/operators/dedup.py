@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.wire import parse_reading
-from sensorwatch.operators.decode import READING_FIELDS
+from sensorwatch.operators.decode import READING_FIELDS, decode_readings
 
 
 def _value_digest(value: F.Column) -> F.Column:
@@ -58,10 +57,9 @@ def deduplicated_readings(records: DataFrame) -> DataFrame:
     a hash aggregate with a map-side combine. Values are decoded before the
     shuffle, so only the grouping columns and four typed fields travel.
     """
-    parsed = records.select("key", "value", "topic", "partition", "offset", parse_reading(F.col("value")).alias("_r"))
-    fields = [F.col(f"_r.{c}").alias(c) for c in READING_FIELDS]
+    parsed = decode_readings(records, keep=("key", "value", "topic", "partition", "offset"))
     return (
-        parsed.select(*_copy_group(parsed), *fields)
+        parsed.select(*_copy_group(parsed), *READING_FIELDS)
         .groupBy("_key", "_digest", "_alone")
         .agg(*[F.first(c).alias(c) for c in READING_FIELDS])
         .select(*READING_FIELDS)

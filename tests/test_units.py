@@ -7,9 +7,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.wire import parse_reading
 from sensorwatch.operators.alerts import decode_alerts, encode_alerts
-from sensorwatch.operators.decode import readings_only
+from sensorwatch.operators.decode import decode_readings, readings_only
 from sensorwatch.operators.publish import reading_records_out
 from sensorwatch.operators.rules import match_rules, normalise_unused_bands
 from sensorwatch.operators.windows import window_averages
@@ -81,13 +80,15 @@ def test_payload_cases(spark):
         "text_id": '{"sensor_id": "z", "timestamp": 1704067205}',
         "capital": '{"sensor_id": 1, "timestamp": 1704067205, "Temperature": 9}',
         "pretty": '{\n  "sensor_id": 1,\n  "timestamp": 1704067205,\n  "humidity": 7\n}',
+        "inf_text": '{"sensor_id": 1, "timestamp": 1704067205, "temperature": "Infinity", "humidity": "-INF"}',
+        "inf_number": '{"sensor_id": 1, "timestamp": 1704067205, "temperature": 1e999}',
         "junk": "not json",
         "empty": "",
         "null": None,
     }
     df = spark.createDataFrame([(k, v.encode() if v is not None else None) for k, v in cases.items()],
                                "case STRING, value BINARY")
-    got = {r.case: r for r in df.select("case", parse_reading(F.col("value")).alias("r")).select("case", "r.*").collect()}
+    got = {r.case: r for r in decode_readings(df, keep=("case",)).collect()}
     five = START + dt.timedelta(seconds=5)
     assert got["extra"].timestamp == five and got["extra"].humidity == 2.0
     assert got["offset"].timestamp == five and got["unix"].timestamp == five
@@ -98,6 +99,8 @@ def test_payload_cases(spark):
     assert got["text_id"].sensor_id is None and got["text_id"].timestamp == five
     assert got["capital"].temperature is None
     assert got["pretty"].humidity == 7.0
+    assert got["inf_text"].temperature is None and got["inf_text"].humidity is None
+    assert got["inf_number"].temperature == float("inf")
     for case in ("junk", "empty", "null"):
         assert all(getattr(got[case], f) is None for f in ("sensor_id", "timestamp", "temperature", "humidity"))
 
