@@ -109,14 +109,17 @@ def start_without_idle_batches(
 
 
 def await_batch(query: StreamingQuery, batches_seen: int, timeout_s: float = 600.0) -> None:
-    """Block until the query has committed the micro-batch for the n-th release."""
+    """Block until the query has committed the micro-batch for the n-th release.
+
+    A query reports progress only after a micro-batch's commit is logged, so the
+    source offset in the last progress report tells when the release is done.
+    """
     deadline = time.monotonic() + timeout_s
-    while True:
-        query.processAllAvailable()
-        if _log_offset(query) >= batches_seen - 1:
-            return
+    while _log_offset(query) < batches_seen - 1:
         if query.exception() is not None:
             raise query.exception()
+        if not query.isActive:
+            raise RuntimeError(f"stream stopped before batch {batches_seen - 1}")
         if time.monotonic() > deadline:
             raise TimeoutError(f"stream did not reach batch {batches_seen - 1}")
         time.sleep(0.05)
