@@ -13,7 +13,9 @@ from sensorwatch.operators.publish import reading_records_out
 from sensorwatch.operators.rules import match_rules, normalise_unused_bands
 from sensorwatch.operators.windows import window_averages
 from sensorwatch.plans.alerts import alerts_from_readings
-from sensorwatch.schemas import READING_SCHEMA, RULE_SCHEMA
+from sensorwatch.jobs import _NAMES, all_jobs
+from sensorwatch.operators.dedup import deduplicated_readings, first_deliveries
+from sensorwatch.schemas import READING_SCHEMA, RECORD_SCHEMA, RULE_SCHEMA
 from sensorwatch.sources.rule_sheets import load_sheets, validate_sheets
 from sensorwatch.sources.rules import DEFAULT_RULES, load_rules
 from sensorwatch.sources.topics import BrokerConnection, source_options
@@ -181,7 +183,27 @@ def test_rule_file_is_read_with_its_header_checked(spark, tmp_path):
 
 
 def test_every_job_is_runnable_by_name():
-    from sensorwatch.jobs import _NAMES, all_jobs
-
     jobs = all_jobs()
     assert set(jobs) == set(_NAMES) and all(callable(j) for j in jobs.values())
+
+
+def test_first_delivery_wins_in_a_hot_copy_group(spark):
+    t0 = dt.datetime(2026, 3, 2)
+    # made-up records: one payload redelivered 300 times under one key (a third of the rows),
+    # 600 distinct records, key-less records with equal payloads, and one payload under two keys
+    hot = json.dumps({"sensor_id": 1, "timestamp": "2026-03-02 00:00:01", "temperature": 20.5}).encode()
+    rows = [(b"hot", hot, "t", 1 + i % 3, 1000 + i, t0 + dt.timedelta(seconds=5 - i % 5), 0) for i in range(300)]
+    for i in range(600):
+        v = json.dumps({"sensor_id": 2, "timestamp": f"2026-03-02 00:0{i % 10}:00", "temperature": i}).encode()
+        rows.append((b"k%d" % i, v, "t", 0, i, t0, 0))
+    rows += [(None, hot, "t", 0, 5000 + i, t0, 0) for i in range(3)]
+    rows += [(b"a", b"same", "t", 0, 6000, t0, 0), (b"b", b"same", "t", 0, 6001, t0, 0)]
+    records = spark.createDataFrame(rows, RECORD_SCHEMA)
+    kept = {(r.partition, r.offset) for r in first_deliveries(records).collect()}
+    hot_kept = {k for k in kept if 1000 <= k[1] < 1300}
+    # earliest broker time is t0+1s (i % 5 == 4); of those the smallest partition, then offset
+    assert hot_kept == {(1, 1009)}
+    assert len(kept) == 1 + 600 + 3 + 2
+    readings = deduplicated_readings(records).collect()
+    assert len(readings) == len(kept)
+    assert sum(1 for r in readings if r.temperature == 20.5) == 4
