@@ -48,7 +48,6 @@ class BatchReplay:
         self.root = root.rstrip("/")
         self.staged = f"{self.root}/staged"
         self.feed = f"{self.root}/feed"
-        self.done = f"{self.root}/done"
         self.fs = HadoopFs(spark, self.root)
         self.released = 0
         staged = table.withColumn(BATCH_COLUMN, batch)
@@ -56,7 +55,6 @@ class BatchReplay:
             staged = staged.repartition(BATCH_COLUMN)
         staged.write.partitionBy(BATCH_COLUMN).parquet(self.staged)
         self.fs.mkdirs(self.feed)
-        self.fs.mkdirs(self.done)
 
     def batches(self) -> list[int]:
         """The batch numbers that hold rows, ascending (one name per staged folder)."""
@@ -76,16 +74,6 @@ class BatchReplay:
         self.spark.createDataFrame([], self.schema).coalesce(1).write.parquet(holder)
         self.fs.rename(holder, self._next_slot())
 
-    def retire(self) -> None:
-        """Move released batches whose micro-batch has committed out of the watched folder.
-
-        The stream keeps a log of the files it has processed, so committed input
-        is never read again; moving it away keeps every trigger's listing to the
-        newest batch instead of growing with the length of the replay.
-        """
-        for name in self.fs.children(self.feed):
-            self.fs.rename(f"{self.feed}/{name}", f"{self.done}/{name}")
-
     def _next_slot(self) -> str:
         slot = f"{self.feed}/b{self.released:08d}"
         self.released += 1
@@ -154,10 +142,8 @@ def run_batches(
         for b in batches:
             replay.release(b)
             await_batch(query, replay.released)
-            replay.retire()
         if closing_batch:
             replay.release_empty()
             await_batch(query, replay.released)
-            replay.retire()
     finally:
         query.stop()
