@@ -27,7 +27,7 @@ from sensorwatch.llm import bloom
 from sensorwatch.llm.components import connected_components
 from sensorwatch.llm.word_hashes import NON_SPACE, mix, word_hashes
 
-BINS = 1024
+BINS = 2048
 SKETCH_BITS = 2048
 _COLUMNS = 4096
 
@@ -121,10 +121,14 @@ def similar_by_sketch(one: dict[str, np.ndarray], other: dict[str, np.ndarray],
     """
     size, size2 = one["n_shingles"][:, None], other["n_shingles"][None]
     differ = np.bitwise_count(one["sketch"][:, None] ^ other["sketch"][None]).sum(2, dtype=np.int64)
-    apart = -SKETCH_BITS / 2 * np.log(np.maximum(1 - 2 * differ / SKETCH_BITS, 1e-9))
+    even = np.maximum(1 - 2 * differ / SKETCH_BITS, 1e-3)
+    apart = -SKETCH_BITS / 2 * np.log(even)
     shared = (one["n_samples"][:, None] + other["n_samples"][None] - apart) / 2
-    filled = BINS * -np.expm1((size + size2) / (1 + least) * np.log1p(-1 / BINS))
-    noise = np.sqrt(apart**2 / (2 * SKETCH_BITS) + 1) / 2 + np.sqrt(least * (1 - least) * filled * np.minimum(1, (size + size2) / (2 * BINS)))
+    union = (size + size2) / (1 + least)
+    filled = BINS * -np.expm1(union * np.log1p(-1 / BINS))
+    sampling = least * (1 - least) * filled * (1 - filled / np.maximum(union, filled))
+    folding = np.maximum(SKETCH_BITS / 4 * (1 - even**2) - apart * even**2, 0) / (2 * even) ** 2
+    noise = np.sqrt(sampling + folding)
     return (np.minimum(size, size2) >= least * np.maximum(size, size2)) & (shared + 4 * noise >= least * filled)
 
 
