@@ -117,7 +117,7 @@ def _shingles(text: Column, words: int) -> Column:
 def similar_by_sketch(one: dict[str, np.ndarray], other: dict[str, np.ndarray], least: float) -> np.ndarray:
     """Which pairs of two blocks may have a similarity of ``least``, by size and odd sketch.
 
-    Errs towards passing a pair, by four standard deviations of the estimate.
+    Errs towards passing a pair, by three and a half standard deviations of the estimate.
     """
     size, size2 = one["n_shingles"][:, None], other["n_shingles"][None]
     differ = np.bitwise_count(one["sketch"][:, None] ^ other["sketch"][None]).sum(2, dtype=np.int64)
@@ -125,11 +125,13 @@ def similar_by_sketch(one: dict[str, np.ndarray], other: dict[str, np.ndarray],
     apart = -SKETCH_BITS / 2 * np.log(even)
     shared = (one["n_samples"][:, None] + other["n_samples"][None] - apart) / 2
     union = (size + size2) / (1 + least)
-    filled = BINS * -np.expm1(union * np.log1p(-1 / BINS))
-    sampling = least * (1 - least) * filled * (1 - filled / np.maximum(union, filled))
+    # Bins that the union fills, as expected from its size and corrected by what both sets fill.
+    expected = lambda n: BINS * -np.expm1(n * np.log1p(-1 / BINS))
+    filled = expected(union) * (one["n_samples"][:, None] + other["n_samples"][None]) / (expected(size) + expected(size2))
+    sampling = least * (1 - least) * filled * (1 - filled / np.maximum(union, filled) + 1 / BINS)
     folding = np.maximum(SKETCH_BITS / 4 * (1 - even**2) - apart * even**2, 0) / (2 * even) ** 2
     noise = np.sqrt(sampling + folding)
-    return (np.minimum(size, size2) >= least * np.maximum(size, size2)) & (shared + 4 * noise >= least * filled)
+    return (np.minimum(size, size2) >= least * np.maximum(size, size2)) & (shared + 3.5 * noise + 0.25 >= least * filled)
 
 
 def _compare_blocks(settings: NearDuplicates) -> Column:
