@@ -8,8 +8,8 @@ and associative, which makes partial sums safe to combine across tasks, buckets,
 micro-batches and state. The mean is that exact sum divided by the count, rounded
 once to double.
 
-Values that are not a whole number of units, or too large to sum as integers, are
-summed as doubles instead, so nothing is lost; only their exactness is. NaN makes
+Values with more decimals are summed as 38-digit decimals, which is exact as well.
+Only values of at least 1e10, far from any measurement, are summed as doubles. NaN makes
 the mean NaN, infinities follow IEEE arithmetic, and nulls are skipped.
 """
 
@@ -19,29 +19,23 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_SCALE = 2
-# Largest magnitude, in units, summed on the integer path: 1e9 units per value
-# leaves room for about 9e9 values per window before a 64-bit sum could overflow.
-_MAX_UNITS = 1e9
-_UNIT_TOLERANCE = 1e-6
-
-
-def _on_integer_path(x: Column, scale: int) -> Column:
-    units = x * float(10**scale)
-    return (
-        ~F.isnan(x)
-        & (F.abs(units) <= _MAX_UNITS)
-        & (F.abs(units - F.rint(units)) <= _UNIT_TOLERANCE)
-    )
+# Largest magnitude summed exactly. In units it leaves a 64-bit sum room for 9 million values of
+# that size per group and task, and for any number of ordinary ones.
+_MAX_EXACT = 1e10
+_DECIMAL = "decimal(38,15)"
 
 
 def partial_aggs(x: Column, prefix: str, scale: int = DEFAULT_SCALE) -> list[Column]:
     """Aggregates over raw values that can later be merged with :func:`merge_aggs`."""
-    exact = _on_integer_path(x, scale)
-    units = F.rint(x * float(10**scale)).cast("long")
+    unit = float(10**scale)
+    units = F.rint(x * unit)
+    exact = F.abs(x) < _MAX_EXACT
+    whole = exact & (units / unit == x)
     return [
         F.count(x).alias(f"{prefix}_cnt"),
-        F.sum(F.when(exact, units)).alias(f"{prefix}_units"),
-        F.sum(F.when(x.isNotNull() & ~F.isnan(x) & ~exact, x)).alias(f"{prefix}_rest"),
+        F.sum(F.when(whole, units.try_cast("long"))).alias(f"{prefix}_units"),
+        F.sum(F.when(exact & ~whole, x.try_cast(_DECIMAL))).alias(f"{prefix}_fine"),
+        F.sum(F.when(~exact & ~F.isnan(x), x)).alias(f"{prefix}_rest"),
         F.bool_or(F.isnan(x)).alias(f"{prefix}_nan"),
     ]
 
@@ -51,6 +45,7 @@ def merge_aggs(prefix: str) -> list[Column]:
     return [
         F.sum(f"{prefix}_cnt").alias(f"{prefix}_cnt"),
         F.sum(f"{prefix}_units").alias(f"{prefix}_units"),
+        F.sum(f"{prefix}_fine").cast(_DECIMAL).alias(f"{prefix}_fine"),
         F.sum(f"{prefix}_rest").alias(f"{prefix}_rest"),
         F.bool_or(f"{prefix}_nan").alias(f"{prefix}_nan"),
     ]
@@ -60,19 +55,20 @@ def finish_mean(prefix: str, scale: int = DEFAULT_SCALE) -> Column:
     """The mean from merged parts: null without values, NaN if any value is NaN."""
     cnt = F.col(f"{prefix}_cnt")
     units = F.col(f"{prefix}_units")
-    rest = F.col(f"{prefix}_rest")
+    fine, rest = F.col(f"{prefix}_fine"), F.col(f"{prefix}_rest")
     unit = float(10**scale)
     exact = units.cast("double") / (cnt.cast("double") * unit)
-    mixed = (F.coalesce(units, F.lit(0)).cast("double") / unit + rest) / cnt.cast("double")
+    written = F.coalesce(fine, F.lit(0).cast(_DECIMAL)) + F.coalesce(units, F.lit(0)).cast("decimal(20,0)") / F.lit(10**scale)
+    mixed = (written.cast("double") + F.coalesce(rest, F.lit(0.0))) / cnt.cast("double")
     return (
         F.when(cnt == 0, F.lit(None).cast("double"))
         .when(F.col(f"{prefix}_nan"), F.lit(float("nan")))
-        .when(rest.isNull(), exact)
+        .when(rest.isNull() & fine.isNull(), exact)
         .otherwise(mixed)
     )
 
 
-PART_SUFFIXES = ("cnt", "units", "rest", "nan")
+PART_SUFFIXES = ("cnt", "units", "fine", "rest", "nan")
 
 
 def part_columns(prefix: str) -> list[str]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sensorwatch.schemas import ALERT_PAYLOAD_SCHEMA, READING_SCHEMA
 
 # Zone-less times on the wire mean UTC, whatever the session zone is.
-_JSON_OPTIONS = {"timeZone": "UTC"}
+_JSON_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false"}
 
 WINDOW_BOUND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 ALERT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
@@ -20,6 +20,20 @@ def utf8(col: Column) -> Column:
     return col.cast("string")
 
 
+def json_text(value: Column) -> Column:
+    """Record bytes as text, or null if they can't be a JSON object by their last character.
+
+    Spark's reader stops after the first object and would take what follows it for valid.
+    """
+    text = utf8(value)
+    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+
+
+def written_as(value: Column, field: str, form: str) -> Column:
+    """Whether a field of a JSON record is written in a form, given as a regular expression."""
+    return utf8(value).rlike(f'"{field}"\\s*:\\s*{form}')
+
+
 def parse_reading(value: Column) -> Column:
     """Parse a reading value into a struct of the four typed fields.
 
@@ -28,12 +42,12 @@ def parse_reading(value: Column) -> Column:
     Times are ISO-8601 text (no zone means UTC) or whole Unix seconds; the text
     "NaN" is read as NaN for the measures.
     """
-    return F.from_json(utf8(value), READING_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(json_text(value), READING_SCHEMA, _JSON_OPTIONS)
 
 
 def parse_alert(value: Column) -> Column:
     """Parse an alert value into its typed payload struct."""
-    return F.from_json(utf8(value), ALERT_PAYLOAD_SCHEMA, _JSON_OPTIONS)
+    return F.from_json(json_text(value), ALERT_PAYLOAD_SCHEMA, _JSON_OPTIONS)
 
 
 def alert_payload(

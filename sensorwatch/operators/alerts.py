@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.routing import route_topic
-from sensorwatch.functions.wire import alert_payload, parse_alert
+from sensorwatch.functions.wire import alert_payload, parse_alert, written_as
 from sensorwatch.schemas import DEFAULT_ROUTES
 
 ALERT_COLUMNS = ("topic", "window_start", "window_end", "t_avg", "h_avg", "code", "message")
@@ -53,16 +53,26 @@ def decode_alerts(records: DataFrame, keep: tuple[str, ...] = ("topic", "partiti
     """
     # Emitted through a generator so that filters on decoded fields are not
     # pushed below it and the value is parsed once (see decode_readings).
-    parsed = records.select(*keep, F.inline(F.array(F.struct(parse_alert(F.col("value")).alias("_a")))))
+    parsed = records.select(*keep, F.col("value").alias("_value"), F.inline(F.array(F.struct(parse_alert(F.col("value")).alias("_a")))))
+
+    def text(field: str) -> Column:
+        """A field that counts only if it is written as text."""
+        return F.when(written_as(F.col("_value"), field, '"'), F.col(f"_a.{field}"))
+
+    def number(field: str) -> Column:
+        """A number; text counts only as NaN, which has no other form in JSON."""
+        x = F.col(f"_a.{field}")
+        return F.when(F.isnan(x) | ~written_as(F.col("_value"), field, '"'), x)
+
     return parsed.select(
         *keep,
         F.col("_a.window.start").alias("window_start"),
         F.col("_a.window.end").alias("window_end"),
-        F.col("_a.t_avg").alias("t_avg"),
-        F.col("_a.h_avg").alias("h_avg"),
-        F.col("_a.code").alias("code"),
-        F.col("_a.message").alias("message"),
-        F.col("_a.timestamp").alias("alert_time"),
+        number("t_avg").alias("t_avg"),
+        number("h_avg").alias("h_avg"),
+        text("code").alias("code"),
+        text("message").alias("message"),
+        text("timestamp").alias("alert_time"),
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.wire import parse_reading, utf8
+from sensorwatch.functions.wire import parse_reading, utf8, written_as
 
 RECORD_ID = ("topic", "partition", "offset")
 READING_FIELDS = ("sensor_id", "timestamp", "temperature", "humidity")
@@ -17,8 +17,18 @@ def _number_or_null(measure: str) -> F.Column:
     rows whose value is already infinite run the text test."""
     x = F.col(measure)
     infinite = (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
-    quoted = utf8(F.col("_value")).rlike(f'"{measure}"\\s*:\\s*"')
-    return F.when(infinite & quoted, F.lit(None).cast("double")).otherwise(x).alias(measure)
+    quoted = written_as(F.col("_value"), measure, '"')
+    # NaN without quotes is not JSON.
+    wrong = (infinite & quoted) | (F.isnan(x) & ~quoted)
+    return F.when(wrong, F.lit(None).cast("double")).otherwise(x).alias(measure)
+
+
+def _time_or_null() -> F.Column:
+    """Spark also reads a date or a time of day alone as a time, filling in the rest. Those
+    fall on a whole minute, so only such rows run the text test."""
+    ts = F.col("timestamp")
+    complete = written_as(F.col("_value"), "timestamp", r'(-?\d|"[^"]*\d[T ]\d\d?:\d\d)')
+    return F.when((F.unix_seconds(ts) % 60 == 0) & ~complete, F.lit(None).cast("timestamp")).otherwise(ts).alias("timestamp")
 
 
 def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
@@ -30,9 +40,11 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> Da
     # The parsed struct is emitted through a generator: a later filter on a
     # decoded field cannot be pushed below a generator, so Spark never inlines
     # the parse into that filter and every value is parsed exactly once.
-    parsed = records.select(*keep, F.col("value").alias("_value"), F.inline(F.array(parse_reading(F.col("value")))))
+    kept = [F.col(c).alias(f"_kept_{c}") for c in keep]
+    parsed = records.select(*kept, F.col("value").alias("_value"), F.inline(F.array(parse_reading(F.col("value")))))
+    keep = [F.col(f"_kept_{c}").alias(c) for c in keep]
     return parsed.select(
-        *keep, "sensor_id", "timestamp", _number_or_null("temperature"), _number_or_null("humidity")
+        *keep, "sensor_id", _time_or_null(), _number_or_null("temperature"), _number_or_null("humidity")
     )
 
 
@@ -46,6 +58,7 @@ def decode_rejects(records: DataFrame) -> DataFrame:
 
     Returns topic, partition, offset and the key and value bytes as UTF-8 text.
     """
-    return records.where(parse_reading(F.col("value")).getField("timestamp").isNull()).select(
+    decoded = decode_readings(records, keep=("topic", "partition", "offset", "key", "value"))
+    return decoded.where(F.col("timestamp").isNull()).select(
         "topic", "partition", "offset", utf8(F.col("key")).alias("key"), utf8(F.col("value")).alias("value")
     )

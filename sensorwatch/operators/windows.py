@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.means import DEFAULT_SCALE, finish_mean, merge_aggs, partial_aggs
+from sensorwatch.functions.means import DEFAULT_SCALE, finish_mean, merge_aggs, part_columns, partial_aggs
 from sensorwatch.schemas import SLIDE_SECONDS, WINDOW_SECONDS
 
 _US = 1_000_000
@@ -119,7 +119,7 @@ def window_averages(
     offsets = F.array(*[F.lit(j * slide_seconds * _US) for j in range(spans)])
     parts = bucket_parts(readings, slide_seconds, scale, ts, keys)
     spread = parts.select(
-        *keys, "n", "t_cnt", "t_units", "t_rest", "t_nan", "h_cnt", "h_units", "h_rest", "h_nan",
+        *keys, "n", *part_columns("t"), *part_columns("h"),
         F.explode(F.transform(offsets, lambda o: F.col("bucket_us") - o)).alias("window_us"),
     )
     merged = spread.groupBy(*keys, "window_us").agg(

@@ -21,15 +21,16 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and staged data.
 
     Taken from ``spark.checkpoint.dir``, which a cluster points at storage every
-    executor can reach. Only when it is unset (a local run or a test) is a fresh
-    temporary folder made and registered in its place.
+    executor can reach. Only a local run may leave it unset; it gets a fresh temporary
+    folder, registered in its place.
     """
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="sensorwatch-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, root)
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 

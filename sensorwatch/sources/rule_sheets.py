@@ -16,20 +16,14 @@ from sensorwatch.schemas import RULE_COLUMNS, RULE_DDL
 
 log = logging.getLogger(__name__)
 
-# Line breaks (LF or CRLF) that lie outside double quotes: a quoted field may span lines.
-_LINE_BREAK = r'\r?\n(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One line of a sheet, line breaks inside quoted fields included. Only a quote at the start of a
+# field opens a quoted one. Possessive repeats keep the match linear and its stack flat.
+_FIELD = r'(?:"(?:[^"]|"")*+"[^,\r\n]*+|[^,\r\n]*+)'
+_LINE = f"{_FIELD}(?:,{_FIELD})*+"
 _CSV_OPTIONS = {"escape": '"', "mode": "PERMISSIVE"}
 EXPECTED_HEADER = ",".join(RULE_COLUMNS)
 
 
-def sheet_lines(sheets: DataFrame) -> DataFrame:
-    """One row per line of each sheet: sheet_id, line_no (0 is the header), line."""
-    return sheets.select(
-        "sheet_id",
-        F.posexplode(F.split(F.col("content"), _LINE_BREAK)).alias("line_no", "line"),
-    )
-
-
 def header_ok(line) -> F.Column:
     """The header names the rule columns in order; case and quotes are ignored."""
     return F.lower(F.regexp_replace(line, '"', "")) == F.lit(EXPECTED_HEADER)
@@ -39,20 +33,21 @@ def _is_blank(line) -> F.Column:
     return F.regexp_like(line, F.lit(r"^\s*$"))
 
 
+def _split_sheets(sheets: DataFrame) -> DataFrame:
+    """Add accepted (the first line is the expected header) and body, the non-blank lines after it.
+
+    Line breaks between lines give empty matches, which go with the blank lines.
+    """
+    lines = F.regexp_extract_all(F.col("content"), F.lit(_LINE), F.lit(0))
+    split = sheets.withColumn("lines", lines)
+    body = F.filter(F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1))), lambda line: ~_is_blank(line))
+    return split.withColumn("accepted", F.coalesce(header_ok(F.get("lines", F.lit(0))), F.lit(False))).withColumn("body", body)
+
+
 def validate_sheets(sheets: DataFrame) -> DataFrame:
     """Per sheet: accepted (header check) and n_rules (non-blank lines after it)."""
-    lines = sheet_lines(sheets)
-    per_sheet = lines.groupBy("sheet_id").agg(
-        F.bool_or((F.col("line_no") == 0) & header_ok(F.col("line"))).alias("accepted"),
-        F.count(F.when((F.col("line_no") > 0) & ~_is_blank(F.col("line")), True)).alias("body_lines"),
-    )
-    return sheets.select("sheet_id", "file_name", "uploaded_at").join(per_sheet, "sheet_id", "left").select(
-        "sheet_id",
-        "file_name",
-        "uploaded_at",
-        F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-        F.when(F.col("accepted"), F.col("body_lines")).otherwise(F.lit(0)).cast("long").alias("n_rules"),
-    )
+    n_rules = F.when(F.col("accepted"), F.size("body")).otherwise(F.lit(0)).cast("long")
+    return _split_sheets(sheets).select("sheet_id", "file_name", "uploaded_at", "accepted", n_rules.alias("n_rules"))
 
 
 def load_sheets(sheets: DataFrame) -> DataFrame:
@@ -61,10 +56,8 @@ def load_sheets(sheets: DataFrame) -> DataFrame:
     A sheet whose header is not the expected one gives no rows. A field that is
     not a number becomes null on its own; missing trailing fields are null.
     """
-    lines = sheet_lines(sheets)
-    accepted = lines.where((F.col("line_no") == 0) & header_ok(F.col("line"))).select("sheet_id")
-    body = lines.where((F.col("line_no") > 0) & ~_is_blank(F.col("line")))
-    parsed = body.join(accepted, "sheet_id", "left_semi").select(
+    lines = _split_sheets(sheets).where("accepted").select("sheet_id", F.explode_outer("body").alias("line"))
+    parsed = lines.where(F.col("line").isNotNull()).select(
         "sheet_id", F.from_csv(F.col("line"), RULE_DDL, _CSV_OPTIONS).alias("r")
     )
     return parsed.select("sheet_id", *[F.col(f"r.{c}").alias(c) for c in RULE_COLUMNS])
@@ -74,11 +67,9 @@ def load_sheets_cached(sheets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Load accepted sheets once for reuse, and report the rejected ones.
 
     Returns (rules, rejected) where ``rejected`` lists the sheet_id and file_name
-    of sheets whose header failed the check; their ids are also logged.
+    of sheets whose header failed the check; each of them is also logged.
     """
-    report = validate_sheets(sheets).cache()
-    rejected = report.where(~F.col("accepted")).select("sheet_id", "file_name")
-    sample = [r.sheet_id for r in rejected.limit(20).collect()]
-    if sample:
-        log.warning("rule sheets rejected for a wrong header: %s", sample)
+    rejected = validate_sheets(sheets).where(~F.col("accepted")).select("sheet_id", "file_name")
+    for sheet in rejected.toLocalIterator():
+        log.warning("rule sheet %s (%s) rejected for a wrong header", sheet.sheet_id, sheet.file_name)
     return load_sheets(sheets).cache(), rejected

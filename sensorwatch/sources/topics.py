@@ -99,8 +99,11 @@ def write_topics_batch(records: DataFrame, connection: BrokerConnection) -> None
 
 
 def write_record_files(records: DataFrame, folder: str) -> None:
-    """Write records as JSON lines, one sub-folder per topic (``topic=<name>``)."""
-    records.select("key", "value", "topic").write.mode("append").partitionBy("topic").json(folder)
+    """Write records as JSON lines, one sub-folder per topic (``topic=<name>``).
+
+    Fails if the folder exists, so that a repeated run can't add its records twice.
+    """
+    records.select("key", "value", "topic").write.partitionBy("topic").json(folder)
 
 
 def record_files_sink(records: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:

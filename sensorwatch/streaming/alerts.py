@@ -83,7 +83,8 @@ def deploy_broker_job(
 
 def _hourly_replay(spark: SparkSession, folder: str, root: str) -> BatchReplay:
     records = tables.reading_records(spark, folder)
-    return BatchReplay(spark, records, hour_of(F.col("timestamp")), root)
+    hours = records.select("value", hour_of(F.col("timestamp")).alias("hour"))
+    return BatchReplay(spark, hours, F.col("hour"), root, drop=("hour",))
 
 
 def _alert_sink(root: str) -> tuple[str, Callable[[DataFrame, DataFrame], DataStreamWriter]]:

@@ -42,17 +42,21 @@ class BatchReplay:
         batch: F.Column,
         root: str,
         one_file_per_batch: bool = False,
+        drop: tuple[str, ...] = (),
     ):
         self.spark = spark
-        self.schema: StructType = table.schema
+        self.schema: StructType = table.drop(*drop).schema
         self.root = root.rstrip("/")
         self.staged = f"{self.root}/staged"
         self.feed = f"{self.root}/feed"
         self.fs = HadoopFs(spark, self.root)
         self.released = 0
-        staged = table.withColumn(BATCH_COLUMN, batch)
+        staged = table.withColumn(BATCH_COLUMN, batch).drop(*drop)
         if one_file_per_batch:
             staged = staged.repartition(BATCH_COLUMN)
+        else:
+            # Brings the rows of a batch together, but still splits large batches.
+            staged = staged.hint("rebalance", BATCH_COLUMN)
         staged.write.partitionBy(BATCH_COLUMN).parquet(self.staged)
         self.fs.mkdirs(self.feed)
 
@@ -96,20 +100,18 @@ def start_without_idle_batches(
         return writer.start()
 
 
-def await_batch(query: StreamingQuery, batches_seen: int, timeout_s: float = 600.0) -> None:
-    """Block until the query has committed the micro-batch for the n-th release.
+def await_batch(query: StreamingQuery, batches_seen: int) -> None:
+    """Block until the query has committed the micro-batch for the n-th release, however long
+    it takes, or has failed.
 
     A query reports progress only after a micro-batch's commit is logged, so the
     source offset in the last progress report tells when the release is done.
     """
-    deadline = time.monotonic() + timeout_s
     while _log_offset(query) < batches_seen - 1:
         if query.exception() is not None:
             raise query.exception()
         if not query.isActive:
             raise RuntimeError(f"stream stopped before batch {batches_seen - 1}")
-        if time.monotonic() > deadline:
-            raise TimeoutError(f"stream did not reach batch {batches_seen - 1}")
         time.sleep(0.05)
 
 

@@ -16,6 +16,7 @@ from sensorwatch.plans.readings import events_as_readings
 from sensorwatch.schemas import ARCHIVE_SCHEMA, RECORD_SCHEMA, WATERMARK_DELAY
 from sensorwatch.session import conf_override, use_utc, work_dir
 from sensorwatch.sources import tables
+from sensorwatch.sources.tables import table_path
 from sensorwatch.sources.rules import default_rules
 from sensorwatch.sources.topics import read_record_files, record_files_sink
 from sensorwatch.streaming.alerts import closed_window_alerts
@@ -25,8 +26,12 @@ EVENTS_SCHEMA = "event_id BIGINT, ts TIMESTAMP_NTZ, user_id BIGINT, event_type S
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, schema) -> DataFrame:
-    """A table of the folder read as a file stream (every file of the table)."""
-    return spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    """A table of the folder read as a file stream, be it one file or a folder of part files.
+
+    The source watches a pattern that matches the table's own path alone, which, unlike the path
+    itself, may name a file; parts that are added to the table later are read as they land.
+    """
+    return spark.readStream.schema(schema).parquet(f"{table_path(folder, name)[:-1]}[t]")
 
 
 def run_available(writer: DataStreamWriter, spark: SparkSession, state_partitions: int = STATE_PARTITIONS) -> None:
@@ -103,20 +108,28 @@ def events_late_data(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def readings_publish_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the typed archive continuously: new archive files as they land."""
+def readings_publish_stream(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Publish the typed archive continuously: new archive files as they land.
+
+    ``state`` holds the published records and the checkpoint; a later run with the same folder
+    publishes only what has been added since. By default each run starts anew.
+    """
     use_utc(spark)
-    root = work_dir(spark, "publish-stream")
+    root = state or work_dir(spark, "publish-stream")
     out, checkpoint = f"{root}/records", f"{root}/checkpoint"
     stream = table_stream(spark, folder, "sensor_readings", ARCHIVE_SCHEMA)
     run_available(record_files_sink(reading_records_out(stream), out, checkpoint), spark)
     return read_record_files(spark, out).select("topic", "key", "value")
 
 
-def alert_feed_stream_read(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert listener as a continuous job over both alert topics."""
+def alert_feed_stream_read(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """The alert listener as a continuous job over both alert topics.
+
+    ``state`` holds the decoded alerts and the checkpoint; a later run with the same folder adds
+    only new alerts. By default each run starts anew.
+    """
     use_utc(spark)
-    root = work_dir(spark, "feed-stream")
+    root = state or work_dir(spark, "feed-stream")
     out, checkpoint = f"{root}/alerts", f"{root}/checkpoint"
     stream = table_stream(spark, folder, "alert_records", RECORD_SCHEMA)
     writer = (
