@@ -17,7 +17,8 @@ _CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[
 
 chunks: Callable[[str], list[str]] = _CHUNK.findall
 
-MAX_CACHED = 1_000_000
+MAX_CACHED = 500_000
+_AT_ONCE = 10_000
 
 
 class PerDistinct:
@@ -36,5 +37,7 @@ class PerDistinct:
         if len(self.known) > MAX_CACHED:
             self.known = {}
         new = list(set().union(*strings).difference(self.known))
-        self.known.update(zip(new, self._many(new), strict=True))
+        for i in range(0, len(new), _AT_ONCE):
+            part = new[i : i + _AT_ONCE]
+            self.known.update(zip(part, self._many(part), strict=True))
         return self.known

@@ -64,7 +64,7 @@ def encode_documents(spark: SparkSession, text: Column, tokenizer_file: str) ->
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str, folder: str) -> None:
-    """Write doc_id and ids of each document of ``docs`` (doc_id, text) to a new folder.
+    """Write doc_id, ids and n_tokens of each document of ``docs`` (doc_id, text) to a new folder.
 
     Texts are dealt to files by ranges of doc_id and encoded there, so ids are never shuffled.
     Documents without an id come first; rows that share an id stand side by side.
@@ -72,6 +72,7 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer_file: str,
     sorted_docs = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     (
         sorted_docs.select("doc_id", encode_documents(spark, F.col("text"), tokenizer_file).alias("ids"))
+        .withColumn("n_tokens", F.size("ids").cast("long"))
         .write.option("orc.bloom.filter.columns", "doc_id")
         .option("orc.stripe.size", STRIPE_BYTES)
         .option("orc.create.index", "true")
@@ -96,15 +97,15 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     Starts are summed per file first, so no task sees more than one file's lengths.
     """
-    rows = spark.read.schema("doc_id BIGINT, ids ARRAY<INT>").orc(folder).select(
+    files = spark.read.schema("doc_id BIGINT, ids ARRAY<INT>, n_tokens BIGINT").orc(folder)
+    rows = files.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
+        "n_tokens",
         checksum(F.col("ids")).alias("ids_crc32"),
         F.col("_metadata.file_path").alias("file"),
     )
-    files = spark.read.schema("doc_id BIGINT, ids ARRAY<INT>").orc(folder)
     totals = files.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.min("doc_id").alias("first_id"), F.sum(F.size("ids")).alias("n")
+        F.min("doc_id").alias("first_id"), F.sum("n_tokens").alias("n")
     )
     earlier = Window.orderBy(F.col("first_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("file", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
