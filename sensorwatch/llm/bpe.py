@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sensorwatch.llm.pretokens import WHITE_SPACE, PerDistinct, chunks
+from sensorwatch.llm.pretokens import WHITE_SPACE, PerDistinct, chunks, lots
 
 #: The split pattern published with the vocabulary; white space is written out.
 SPLIT = regex.compile(
@@ -144,9 +144,12 @@ def bpe_encode(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _load(shared.value)[1]
         for texts in batches:
-            split = [chunks(t or "") for t in texts.to_pylist()]
-            known = cache.learn(split)
-            yield id_lists([b"".join([known[c] for c in cut]) for cut in split])
+            encoded = []
+            for lot in lots(texts):
+                split = [chunks(t) for t in lot]
+                known = cache.learn(split)
+                encoded += [b"".join([known[c] for c in cut]) for cut in split]
+            yield id_lists(encoded)
 
     return encode(text)
 
@@ -159,6 +162,8 @@ def bpe_decode(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokens = _load(shared.value)[0].tokens
         for lists in batches:
-            yield pa.array([b"".join([tokens[i] for i in ids or ()]) for ids in lists.to_pylist()], pa.binary())
+            ids = lists.flatten().to_numpy(zero_copy_only=False)
+            ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
+            yield pa.array([b"".join([tokens[i] for i in ids[a:b].tolist()]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode(ids)

@@ -9,7 +9,9 @@ be tokenized once: texts repeat their words far more often than they bring new o
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
 
 #: Characters that Unicode calls white space, as the inside of a character class.
 WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -17,26 +19,38 @@ _CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[
 
 chunks: Callable[[str], list[str]] = _CHUNK.findall
 
-MAX_CACHED = 500_000
+MAX_CACHED = 600_000
 _AT_ONCE = 10_000
+_TEXTS_AT_ONCE = 500
+
+
+def lots(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of a batch, null ones as empty, in lots small enough to split into strings."""
+    for i in range(0, len(texts), _TEXTS_AT_ONCE):
+        yield [t or "" for t in texts.slice(i, _TEXTS_AT_ONCE).to_pylist()]
 
 
 class PerDistinct:
     """A function of one string, worked out once for each distinct string while it is cached.
 
-    ``many`` maps a list of strings to their results. The cache starts anew when it holds more
-    than ``MAX_CACHED`` strings, which bounds a worker's memory on any input.
+    ``many`` maps a list of strings to their results. When ``MAX_CACHED`` strings are known, they
+    become the older half of the cache; those that are used again move back to the newer half,
+    and the rest go when that is full in turn. This bounds a worker's memory on any input.
     """
 
     def __init__(self, many: Callable[[list[str]], Iterable]):
         self._many = many
         self.known: dict[str, object] = {}
+        self._older: dict[str, object] = {}
 
     def learn(self, strings: Iterable[Iterable[str]]) -> dict[str, object]:
         """The results by string; they cover all given strings."""
         if len(self.known) > MAX_CACHED:
-            self.known = {}
-        new = list(set().union(*strings).difference(self.known))
+            self.known, self._older = {}, self.known
+        wanted = set().union(*strings).difference(self.known)
+        again = wanted.intersection(self._older)
+        self.known.update([(s, self._older.pop(s)) for s in again])
+        new = list(wanted - again)
         for i in range(0, len(new), _AT_ONCE):
             part = new[i : i + _AT_ONCE]
             self.known.update(zip(part, self._many(part), strict=True))

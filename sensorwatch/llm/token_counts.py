@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from sensorwatch.llm.pretokens import PerDistinct
+from sensorwatch.llm.pretokens import PerDistinct, lots
 
 #: The library writes a space as ▁, so a text's own ▁ is a space to it.
 _PRE_TOKEN = re.compile("[ ▁]+[^ ▁]*")
@@ -61,8 +61,11 @@ def count_tokens(spark: SparkSession, text: Column, model: bytes) -> Column:
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         pieces = _load(shared.value)
         for texts in batches:
-            documents = [pre_token_frequencies(t) for t in texts.to_pylist()]
-            known = pieces.learn(documents)
-            yield pa.array([sum([known[p] * n for p, n in d.items()]) for d in documents], pa.int64())
+            counts = []
+            for lot in lots(texts):
+                documents = [pre_token_frequencies(t) for t in lot]
+                known = pieces.learn(documents)
+                counts += [sum([known[p] * n for p, n in d.items()]) for d in documents]
+            yield pa.array(counts, pa.int64())
 
     return count(text)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.bpe import id_lists
-from sensorwatch.llm.pretokens import PerDistinct, chunks
+from sensorwatch.llm.pretokens import PerDistinct, chunks, lots
 
 END_ID = 0
 STRIPE_BYTES = 16 << 20
@@ -53,12 +53,15 @@ def encode_documents(spark: SparkSession, text: Column, tokenizer_file: str) ->
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        whole, special, cache = _load(shared.value)
+        _, special, cache = _load(shared.value)
         end = np.array([END_ID], "<i4").tobytes()
         for texts in batches:
-            split = [[t] if any(s in t for s in special) else chunks(t) for t in (t or "" for t in texts.to_pylist())]
-            known = cache.learn(split)
-            yield id_lists([b"".join([*[known[c] for c in cut], end]) for cut in split])
+            encoded = []
+            for lot in lots(texts):
+                split = [[t] if any(s in t for s in special) else chunks(t) for t in lot]
+                known = cache.learn(split)
+                encoded += [b"".join([*[known[c] for c in cut], end]) for cut in split]
+            yield id_lists(encoded)
 
     return encode(text)
 
