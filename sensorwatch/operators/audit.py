@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.routing import route_topic
 from sensorwatch.functions.wire import WINDOW_BOUND_FORMAT
-from sensorwatch.schemas import DEFAULT_ROUTES
+from sensorwatch.schemas import DEFAULT_ROUTES, WINDOW_SECONDS
 
 
 def dedup_alert_feed(decoded: DataFrame) -> DataFrame:
@@ -73,3 +73,31 @@ def reconcile(feed: DataFrame, backfill: DataFrame) -> DataFrame:
         "window_start", "code", status.alias("status"),
         "feed_t_avg", "feed_h_avg", "backfill_t_avg", "backfill_h_avg",
     )
+
+
+def merge_incidents(feed: DataFrame, length_seconds: int = WINDOW_SECONDS) -> DataFrame:
+    """Alerts of one code whose windows overlap or touch, merged into one row.
+
+    ``feed`` is the deduplicated feed. Alerts whose window_start is not a time are left out; NaN
+    and null means don't count towards the extremes.
+    """
+    start = F.when(
+        F.col("window_start").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"),
+        F.try_to_timestamp("window_start", F.lit(WINDOW_BOUND_FORMAT)),
+    )
+    number = lambda mean: F.nanvl(mean, F.lit(None).cast("double"))
+    alerts = feed.select("code", start.alias("start"), number("t_avg").alias("t"), number("h_avg").alias("h"))
+    order = Window.partitionBy("code").orderBy("start")
+    gap = F.unix_seconds("start") - F.unix_seconds(F.lag("start").over(order))
+    numbered = alerts.where("start is not null").withColumn("opens", F.coalesce(gap > length_seconds, F.lit(True)).cast("int"))
+    return (
+        numbered.withColumn("incident", F.sum("opens").over(order))
+        .groupBy("code", "incident")
+        .agg(
+            F.min("start").alias("incident_start"),
+            F.timestamp_seconds(F.unix_seconds(F.max("start")) + length_seconds).alias("incident_end"),
+            F.count("*").alias("n_alerts"),
+            F.min("t").alias("t_min"), F.max("t").alias("t_max"), F.min("h").alias("h_min"), F.max("h").alias("h_max"),
+        )
+        .drop("incident")
+    )

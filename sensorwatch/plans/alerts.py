@@ -115,3 +115,10 @@ def alert_feed_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     readings = dec.readings_only(tables.reading_records(spark, folder))
     backfill = alerts_from_readings(readings, _rules(spark, folder))
     return audit.reconcile(feed, backfill)
+
+
+def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
+    """The alert feed merged into incidents: one row per code and unbroken stretch of alerts."""
+    use_utc(spark)
+    decoded = decode_alerts(_feed(spark, folder), keep=("topic", "partition", "offset", "timestamp"))
+    return audit.merge_incidents(audit.dedup_alert_feed(decoded))

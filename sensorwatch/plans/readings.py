@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.operators import decode as dec
@@ -106,3 +106,44 @@ def events_window_averages(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     windows = win.window_averages(events_as_readings(tables.read_table(spark, folder, "events")))
     return windows.select(F.unix_seconds("window_start").alias("start_s"), "t_avg", "h_avg")
+
+
+def sensor_window_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Means per sensor and sliding window, to find the sensor behind a plant-wide alert.
+
+    Readings without a sensor id form a group of their own.
+    """
+    use_utc(spark)
+    readings = dec.readings_only(tables.reading_records(spark, folder))
+    windows = win.window_averages(readings, keys=("sensor_id",), with_count=True)
+    return windows.select("sensor_id", "window_start", "window_end", "n", "t_avg", "h_avg")
+
+
+def sensor_clock_skew(spark: SparkSession, folder: str, tolerated_s: int = 10) -> DataFrame:
+    """Per sensor, how broker time minus reading time is distributed, in whole seconds.
+
+    A reading that is ahead of its arrival by more than the watermark's delay can make the readings
+    of every other sensor late; its sensor's clock is marked as fast. Quartiles are values that
+    occur. Counts per distinct second are combined before the shuffle, so a sensor that floods the
+    topic sends no more than others.
+    """
+    use_utc(spark)
+    records = tables.reading_records(spark, folder).select("value", F.col("timestamp").alias("arrived"))
+    skew = F.floor((F.unix_micros("arrived") - F.unix_micros("timestamp")) / F.lit(1_000_000))
+    counted = (
+        dec.decode_readings(records, keep=("arrived",))
+        .groupBy("sensor_id", skew.alias("skew"))
+        .agg(F.count("timestamp").alias("n"))
+        .where("n > 0")
+    )
+    quartile = lambda q: F.expr(f"min(skew) FILTER (WHERE upto >= {q} * total)")
+    order = Window.partitionBy("sensor_id").orderBy("skew")
+    ranked = counted.withColumn("upto", F.sum("n").over(order)).withColumn("total", F.sum("n").over(Window.partitionBy("sensor_id")))
+    return (
+        ranked.groupBy("sensor_id")
+        .agg(
+            F.sum("n").alias("n"), F.min("skew").alias("min_s"), quartile(0.25).alias("q1_s"),
+            quartile(0.5).alias("median_s"), quartile(0.75).alias("q3_s"), F.max("skew").alias("max_s"),
+        )
+        .withColumn("fast_clock", F.col("min_s") < -tolerated_s)
+    )
