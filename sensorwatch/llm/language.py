@@ -28,7 +28,9 @@ class Training:
     """sample_docs, sample_chars: labelled documents to learn from, about, and characters of each,
     at most. buckets, dimensions: size of the embeddings. steps, batch, subwords: gradient steps,
     documents in each and subwords drawn from each document. held_back: share for calibration.
-    rejected_share: share of rightly recognised documents that the rejection may cost."""
+    rejected_share: share of rightly recognised documents that the rejection may cost.
+    over_chance: a score of so many times chance is never rejected, so texts with much that is in
+    no language, such as tables or numbers, stay."""
 
     sample_docs: int = 4_000
     sample_chars: int = 10_000
@@ -40,6 +42,7 @@ class Training:
     rate: float = 2.0
     held_back: float = 0.2
     rejected_share: float = 0.001
+    over_chance: float = 1.1
     seed: int = 7
 
 
@@ -110,7 +113,7 @@ def train(texts: list[str], languages: list[str], settings: Training = Training(
     best = sharpness[int(np.argmin(loss))]
     sure = _softmax(means * best)
     correct = sure.max(1)[sure.argmax(1) == right]
-    limit = min(0.5, float(np.quantile(correct, settings.rejected_share))) if len(correct) else 0.0
+    limit = min(settings.over_chance / len(names), float(np.quantile(correct, settings.rejected_share))) if len(correct) else 0.0
     return LanguageModel(names, (scores * best).astype(np.float32), limit)
 
 
