@@ -52,9 +52,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, ids and whether the ids decode to the text, byte for byte."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as file:
         ranks = file.read()
-    encoded = docs.select("doc_id", "text", bpe.bpe_encode(spark, F.col("text"), ranks).alias("ids"))
-    same = bpe.bpe_decode(spark, F.col("ids"), ranks) == F.encode(F.coalesce("text", F.lit("")), "UTF-8")
-    return encoded.select("doc_id", "ids", same.alias("lossless"))
+    encoded = docs.select("doc_id", bpe.bpe_encode_checked(spark, F.col("text"), ranks).alias("encoded"))
+    return encoded.select("doc_id", "encoded.ids", "encoded.lossless")
 
 
 STAGES = [

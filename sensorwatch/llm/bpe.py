@@ -112,6 +112,10 @@ class Merges:
         known = self.encode_pieces(list(set().union(*split)))
         return [b"".join([known[m] for m in matches]) for matches in split]
 
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The bytes that token ids stand for."""
+        return b"".join([self.tokens[i] for i in ids.tolist()])
+
 
 _loaded: dict[int, tuple[Merges, PerDistinct]] = {}
 
@@ -133,6 +137,14 @@ def id_lists(values: list[bytes | None]) -> pa.Array:
     )
 
 
+def _encode_all(cache: PerDistinct, texts: pa.Array) -> Iterator[tuple[str, bytes]]:
+    """Each text, null as empty, and its token ids as 32-bit integers."""
+    for lot in lots(texts):
+        split = [chunks(t) for t in lot]
+        known = cache.learn(split)
+        yield from zip(lot, [b"".join([known[c] for c in cut]) for cut in split])
+
+
 def bpe_encode(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
     """The token ids of a text column by a rank file's contents, without special tokens.
 
@@ -144,12 +156,27 @@ def bpe_encode(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _load(shared.value)[1]
         for texts in batches:
-            encoded = []
-            for lot in lots(texts):
-                split = [chunks(t) for t in lot]
-                known = cache.learn(split)
-                encoded += [b"".join([known[c] for c in cut]) for cut in split]
-            yield id_lists(encoded)
+            yield id_lists([ids for _, ids in _encode_all(cache, texts)])
+
+    return encode(text)
+
+
+def bpe_encode_checked(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
+    """ids, as :func:`bpe_encode` gives them, and lossless: whether they decode to the text.
+
+    Both are done by one worker, so the ids don't travel to a second one to be decoded.
+    """
+    shared = spark.sparkContext.broadcast(rank_file)
+
+    @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        merges, cache = _load(shared.value)
+        for texts in batches:
+            encoded, same = [], []
+            for value, ids in _encode_all(cache, texts):
+                encoded.append(ids)
+                same.append(merges.decode(np.frombuffer(ids, "<i4")) == value.encode())
+            yield pa.StructArray.from_arrays([id_lists(encoded), pa.array(same, pa.bool_())], ["ids", "lossless"])
 
     return encode(text)
 
@@ -160,10 +187,10 @@ def bpe_decode(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = _load(shared.value)[0].tokens
+        merges = _load(shared.value)[0]
         for lists in batches:
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
-            yield pa.array([b"".join([tokens[i] for i in ids[a:b].tolist()]) for a, b in zip(ends, ends[1:])], pa.binary())
+            yield pa.array([merges.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())
 
     return decode(ids)

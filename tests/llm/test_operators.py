@@ -159,6 +159,13 @@ def test_byte_bpe_equals_the_library(spark, docs, no_docs):
         assert np.frombuffer(got, "<i4").tolist() == library.encode_ordinary(text)
 
 
+def test_checked_encoding_equals_encoding_and_decoding(spark, docs):
+    ranks = vocabulary("byte_bpe_multi_50k.tiktoken")
+    both = docs.select(bpe.bpe_encode(spark, F.col("text"), ranks).alias("plain"), bpe.bpe_encode_checked(spark, F.col("text"), ranks).alias("checked"))
+    rows = both.collect()
+    assert rows and all(r.checked.ids == r.plain and r.checked.lossless for r in rows)
+
+
 def test_token_counts_equal_the_library(spark, docs):
     import sentencepiece
 
