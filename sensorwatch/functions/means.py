@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 DEFAULT_SCALE = 2
 # Largest magnitude summed exactly. In units it leaves a 64-bit sum room for 9 million values of
@@ -51,6 +52,24 @@ def merge_aggs(prefix: str) -> list[Column]:
     ]
 
 
+def merge_frames(prefix: str, frames: list[WindowSpec], to: str) -> list[Column]:
+    """Like :func:`merge_aggs`, over the rows of window frames that share none; named ``to``."""
+
+    def total(part: str, kind: str) -> Column:
+        sums = [F.sum(f"{prefix}_{part}").over(f).cast(kind) for f in frames]
+        added = sum((F.coalesce(s, F.lit(0).cast(kind)) for s in sums[1:]), F.coalesce(sums[0], F.lit(0).cast(kind)))
+        return F.when(F.coalesce(*sums).isNotNull(), added.cast(kind))
+
+    has_nan = F.greatest(F.lit(False), *[F.bool_or(f"{prefix}_nan").over(f) for f in frames])
+    return [
+        F.coalesce(total("cnt", "long"), F.lit(0).cast("long")).alias(f"{to}_cnt"),
+        total("units", "long").alias(f"{to}_units"),
+        total("fine", _DECIMAL).alias(f"{to}_fine"),
+        total("rest", "double").alias(f"{to}_rest"),
+        has_nan.alias(f"{to}_nan"),
+    ]
+
+
 def finish_mean(prefix: str, scale: int = DEFAULT_SCALE) -> Column:
     """The mean from merged parts: null without values, NaN if any value is NaN."""
     cnt = F.col(f"{prefix}_cnt")

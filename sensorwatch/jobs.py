@@ -20,7 +20,9 @@ _NAMES = (
     "band_predicate", "rule_match", "rules_load", "rule_sheet_validation", "alerts_per_rule_sheet",
     "events_rule_match", "sensor_alert_backfill", "sensor_alert_backfill_deduplicated",
     "typed_readings_alert_backfill", "alerts_encode", "alert_feed_read", "alert_feed_dedup",
-    "alert_feed_misrouted", "alert_feed_reconcile", "alert_incidents", "sensor_window_averages", "sensor_clock_skew", "sensor_alert_stream", "sensor_alert_stream_resume",
+    "alert_feed_misrouted", "alert_feed_reconcile", "alert_incidents", "alert_decisive_sensors",
+    "sensor_window_averages", "sensor_clock_skew", "sensor_silences", "readings_archive", "late_reading_report",
+    "sensor_alert_stream", "sensor_alert_stream_resume",
     "sensor_alert_stream_rule_change", "stream_closed_window_averages", "stream_window_averages_long_delay",
     "stream_late_data_counts", "typed_readings_alert_stream", "events_stream_alerts", "events_late_data",
     "readings_publish_stream", "alert_feed_stream_read",

@@ -49,6 +49,20 @@ def first_deliveries(records: DataFrame) -> DataFrame:
     )
 
 
+def first_decoded(decoded: DataFrame, carried: tuple[str, ...]) -> DataFrame:
+    """topic, partition and offset of the first deliveries among decoded records, by the order
+    of :func:`first_deliveries`, and the columns ``carried``, which are alike in all copies.
+
+    ``decoded`` needs the record's key and value, and its broker time as ``arrived``.
+    """
+    order = F.struct("arrived", "partition", "offset", "topic")
+    return (
+        decoded.groupBy(*_copy_group(decoded))
+        .agg(F.min(order).alias("_first"), *[F.first(c).alias(c) for c in carried])
+        .select("_first.topic", "_first.partition", "_first.offset", *carried)
+    )
+
+
 def deduplicated_readings(records: DataFrame) -> DataFrame:
     """Decoded readings of first deliveries only (redeliveries removed).
 

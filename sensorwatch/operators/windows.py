@@ -99,22 +99,15 @@ def bucket_parts(
     )
 
 
-def window_averages(
+def window_parts(
     readings: DataFrame,
     length_seconds: int = WINDOW_SECONDS,
     slide_seconds: int = SLIDE_SECONDS,
     scale: int = DEFAULT_SCALE,
     ts: str = "timestamp",
     keys: tuple[str, ...] = (),
-    with_count: bool = False,
 ) -> DataFrame:
-    """Per window holding a reading: window_start, window_end, t_avg, h_avg [, n].
-
-    ``readings`` needs the time column and ``temperature`` and ``humidity``.
-    ``keys`` groups further (e.g. by sensor); by default all sensors are pooled.
-    """
-    if length_seconds % slide_seconds:
-        return _window_averages_direct(readings, length_seconds, slide_seconds, scale, ts, keys, with_count)
+    """Mergeable partial aggregates per window (``window_us``), for lengths of whole slides."""
     spans = length_seconds // slide_seconds
     offsets = F.array(*[F.lit(j * slide_seconds * _US) for j in range(spans)])
     parts = bucket_parts(readings, slide_seconds, scale, ts, keys)
@@ -122,9 +115,28 @@ def window_averages(
         *keys, "n", *part_columns("t"), *part_columns("h"),
         F.explode(F.transform(offsets, lambda o: F.col("bucket_us") - o)).alias("window_us"),
     )
-    merged = spread.groupBy(*keys, "window_us").agg(
+    return spread.groupBy(*keys, "window_us").agg(
         F.sum("n").alias("n"), *merge_aggs("t"), *merge_aggs("h")
     )
+
+
+def window_averages(
+    readings: DataFrame,
+    length_seconds: int = WINDOW_SECONDS,
+    slide_seconds: int = SLIDE_SECONDS,
+    scale: int = DEFAULT_SCALE,
+    ts: str = "timestamp",
+    keys: tuple[str, ...] = (),
+    with_count: bool = False,
+) -> DataFrame:
+    """Per window holding a reading: window_start, window_end, t_avg, h_avg [, n].
+
+    ``readings`` needs the time column and ``temperature`` and ``humidity``.
+    ``keys`` groups further (e.g. by sensor); by default all sensors are pooled.
+    """
+    if length_seconds % slide_seconds:
+        return _window_averages_direct(readings, length_seconds, slide_seconds, scale, ts, keys, with_count)
+    merged = window_parts(readings, length_seconds, slide_seconds, scale, ts, keys)
     out = [
         *keys,
         F.timestamp_micros("window_us").alias("window_start"),

@@ -12,6 +12,7 @@ from sensorwatch.operators import audit
 from sensorwatch.operators import decode as dec
 from sensorwatch.operators import dedup
 from sensorwatch.operators import rules as rl
+from sensorwatch.operators import sensors
 from sensorwatch.operators import windows as win
 from sensorwatch.operators.alerts import decode_alerts, encode_alerts, route_alerts, typed_alerts
 from sensorwatch.schemas import DEFAULT_ROUTES, SLIDE_SECONDS, WINDOW_SECONDS
@@ -122,3 +123,9 @@ def alert_incidents(spark: SparkSession, folder: str) -> DataFrame:
     use_utc(spark)
     decoded = decode_alerts(_feed(spark, folder), keep=("topic", "partition", "offset", "timestamp"))
     return audit.merge_incidents(audit.dedup_alert_feed(decoded))
+
+
+def alert_decisive_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """The backfill's alerts traced to the sensors without which they would not have been raised."""
+    use_utc(spark)
+    return sensors.decisive_sensors(dec.readings_only(tables.reading_records(spark, folder)), _rules(spark, folder))

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.operators import decode as dec
-from sensorwatch.operators import dedup
+from sensorwatch.operators import dedup, sensors
 from sensorwatch.operators import windows as win
 from sensorwatch.operators.publish import reading_records_out
-from sensorwatch.session import use_utc, work_dir
+from sensorwatch.session import HadoopFs, use_utc, work_dir
 from sensorwatch.sources import tables
 from sensorwatch.sources.topics import read_record_files, write_record_files
 
@@ -147,3 +147,43 @@ def sensor_clock_skew(spark: SparkSession, folder: str, tolerated_s: int = 10) -
         )
         .withColumn("fast_clock", F.col("min_s") < -tolerated_s)
     )
+
+
+def sensor_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stretch in which a sensor missed a whole window. An empty window has no mean, so a
+    silent sensor never raises an alert by itself."""
+    use_utc(spark)
+    return sensors.silences(dec.readings_only(tables.reading_records(spark, folder)))
+
+
+_ARCHIVED = (
+    "topic STRING, partition INT, offset BIGINT, sensor_id INT, timestamp TIMESTAMP, temperature DOUBLE,"
+    " humidity DOUBLE, reading_date DATE"
+)
+
+
+def _add_missing(spark: SparkSession, rows: DataFrame, path: str, *partitions: str) -> None:
+    """Append the rows whose record is not in the table at ``path`` yet."""
+    if HadoopFs(spark, path).exists(path):
+        present = spark.read.schema("topic STRING, partition INT, offset BIGINT").parquet(path)
+        rows = rows.join(present, ["topic", "partition", "offset"], "left_anti")
+    rows.write.mode("append").partitionBy(*partitions).parquet(path)
+
+
+def readings_archive(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Land the readings topic as a typed archive split by day, every sent reading once.
+
+    Below ``out``, ``readings`` holds the archive and ``rejects`` the records without a usable time,
+    with key and value as they came. Another run into the same ``out`` adds only records that are
+    missing, so a job that was stopped half-way can be run again.
+    """
+    use_utc(spark)
+    out = (out or work_dir(spark, "readings-archive")).rstrip("/")
+    records = tables.reading_records(spark, folder).withColumnRenamed("timestamp", "arrived")
+    decoded = dec.decode_readings(records, keep=("key", "value", "topic", "partition", "offset", "arrived"))
+    # Copies have equal values, so they are all usable or all rejects.
+    usable = dedup.first_decoded(decoded.where("timestamp is not null"), dec.READING_FIELDS)
+    by_day = usable.withColumn("reading_date", F.to_date("timestamp")).hint("rebalance", "reading_date")
+    _add_missing(spark, by_day, f"{out}/readings", "reading_date")
+    _add_missing(spark, dedup.first_decoded(decoded.where("timestamp is null"), ("key", "value")), f"{out}/rejects")
+    return spark.read.schema(_ARCHIVED).parquet(f"{out}/readings")

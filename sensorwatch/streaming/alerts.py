@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -184,3 +184,30 @@ def stream_late_data_counts(spark: SparkSession, folder: str) -> DataFrame:
     return emitted.join(totals, "window_start", "left").select(
         "window_start", "n", (F.col("_total") - F.col("n")).alias("n_dropped")
     )
+
+
+def late_reading_report(spark: SparkSession, folder: str, delay_seconds: int = 10) -> DataFrame:
+    """Each reading that the hourly stream drops as late, with its record and the window that
+    loses it.
+
+    A reading is dropped from a window that ends at or before the watermark of two micro-batches
+    earlier, so the stream's decisions follow from the newest reading of each hour.
+    """
+    use_utc(spark)
+    record = ("topic", "partition", "offset")
+    records = tables.reading_records(spark, folder).select(*record, "value", hour_of(F.col("timestamp")).alias("hour"))
+    readings = dec.decode_readings(records, keep=(*record, "hour"))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -2)
+    newest = F.unix_millis(F.max("newest").over(earlier))
+    marks = (
+        readings.groupBy("hour")
+        .agg(F.max("timestamp").alias("newest"))
+        .select("hour", (newest * 1000 - delay_seconds * 1_000_000).alias("mark_us"))
+    )
+    # One row per hour, under 9,000 a year, so one task can order them and every task hold them.
+    assigned = win.assign_windows(
+        readings.join(F.broadcast(marks), "hour"), keep=(*record, "sensor_id", "timestamp", "mark_us")
+    )
+    return assigned.where(F.unix_micros("window_end") <= F.col("mark_us")).select(
+        *record, "window_start", "window_end", "sensor_id", "timestamp"
+    )
