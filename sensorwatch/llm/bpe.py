@@ -20,6 +20,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from sensorwatch.llm.pretokens import WHITE_SPACE, PerDistinct, chunks, lots
+from sensorwatch.llm.workers import releasing
 
 #: The split pattern published with the vocabulary; white space is written out.
 SPLIT = regex.compile(
@@ -155,8 +156,9 @@ def bpe_encode(spark: SparkSession, text: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache = _load(shared.value)[1]
-        for texts in batches:
+        for texts in releasing(batches):
             yield id_lists([ids for _, ids in _encode_all(cache, texts)])
+        cache.forget()
 
     return encode(text)
 
@@ -171,12 +173,13 @@ def bpe_encode_checked(spark: SparkSession, text: Column, rank_file: bytes) -> C
     @F.arrow_udf("struct<ids: array<int>, lossless: boolean>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges, cache = _load(shared.value)
-        for texts in batches:
+        for texts in releasing(batches):
             encoded, same = [], []
             for value, ids in _encode_all(cache, texts):
                 encoded.append(ids)
                 same.append(merges.decode(np.frombuffer(ids, "<i4")) == value.encode())
             yield pa.StructArray.from_arrays([id_lists(encoded), pa.array(same, pa.bool_())], ["ids", "lossless"])
+        cache.forget()
 
     return encode(text)
 
@@ -188,7 +191,7 @@ def bpe_decode(spark: SparkSession, ids: Column, rank_file: bytes) -> Column:
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         merges = _load(shared.value)[0]
-        for lists in batches:
+        for lists in releasing(batches):
             ids = lists.flatten().to_numpy(zero_copy_only=False)
             ends = np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()])
             yield pa.array([merges.decode(ids[a:b]) for a, b in zip(ends, ends[1:])], pa.binary())

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorwatch.llm.workers import releasing
+
 UNDETERMINED = "und"
 _BLOCK = 1 << 17
 
@@ -143,7 +145,7 @@ def identify(spark: SparkSession, text: Column, model: LanguageModel) -> Column:
     @F.arrow_udf("struct<lang: string, score: double, rejected: boolean>")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         known = shared.value
-        for texts in batches:
+        for texts in releasing(batches):
             found = []
             for value in texts:
                 chances = known.probabilities(value.as_py() or "")

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from sensorwatch.llm import bloom
 from sensorwatch.llm.components import connected_components
 from sensorwatch.llm.word_hashes import NON_SPACE, mix, word_hashes
+from sensorwatch.llm.workers import releasing
 
 BINS = 2048
 SKETCH_BITS = 2048
@@ -97,7 +98,7 @@ def signature(text: Column, settings: NearDuplicates) -> Column:
 
     @F.arrow_udf(_SIGNATURE.replace(": ", ":").join(["struct<", ">"]))
     def sign(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             yield pa.array([one(s) for s in shingle_sets(texts, settings.shingle_words)], kind)
 
     return sign(text)
@@ -106,7 +107,7 @@ def signature(text: Column, settings: NearDuplicates) -> Column:
 def _shingles(text: Column, words: int) -> Column:
     @F.arrow_udf("array<long>")
     def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
+        for texts in releasing(batches):
             found = list(shingle_sets(texts, words))
             ends = np.cumsum([0, *map(len, found)])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate([*found, np.zeros(0, np.uint64)]).view(np.int64)))

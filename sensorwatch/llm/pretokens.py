@@ -55,3 +55,7 @@ class PerDistinct:
             part = new[i : i + _AT_ONCE]
             self.known.update(zip(part, self._many(part), strict=True))
         return self.known
+
+    def forget(self) -> None:
+        """Empty the cache. Workers outlive their tasks and would hold its memory in later stages."""
+        self.known, self._older = {}, {}
