@@ -1,8 +1,8 @@
 """Language identification: averaged hashed subword embeddings and a linear softmax.
 
 Every run of 3 or 4 bytes of a text is hashed to an embedding; their mean goes through a linear
-layer and a softmax. Both are trained by stochastic gradient descent in numpy on a bounded
-sample of labelled documents. A part of the sample is held back to set a temperature, which
+layer and a softmax. Both are trained by stochastic gradient descent in numpy on a sample of
+labelled documents, bounded for each language so that rare ones are learnt too. A part of the sample is held back to set a temperature, which
 makes the scores honest, and the score below which a prediction is rejected.
 
 The model is linear, so for prediction embeddings and layer are multiplied once into one score
@@ -27,15 +27,17 @@ _BLOCK = 1 << 17
 
 @dataclass(frozen=True)
 class Training:
-    """sample_docs, sample_chars: labelled documents to learn from, about, and characters of each,
-    at most. buckets, dimensions: size of the embeddings. steps, batch, subwords: gradient steps,
+    """sample_docs: labelled documents of each language to learn from, about; all if there are
+    fewer. sample_chars, pieces: characters of each, about, and the pieces that longer texts give
+    them in, evenly spaced from start to end. buckets, dimensions: size of the embeddings. steps, batch, subwords: gradient steps,
     documents in each and subwords drawn from each document. held_back: share for calibration.
     rejected_share: share of rightly recognised documents that the rejection may cost.
     over_chance: a score of so many times chance is never rejected, so texts with much that is in
     no language, such as tables or numbers, stay."""
 
-    sample_docs: int = 4_000
+    sample_docs: int = 1_000
     sample_chars: int = 10_000
+    pieces: int = 10
     buckets: int = 1 << 16
     dimensions: int = 16
     steps: int = 800
@@ -90,9 +92,9 @@ def train(texts: list[str], languages: list[str], settings: Training = Training(
     features = [subword_buckets(np.frombuffer(t.encode(), np.uint8), settings.buckets) for t in texts]
     labels = np.array([names.index(x) for x in languages])
     order = rng.permutation(len(texts))
-    kept_back = order[: int(len(order) * settings.held_back)]
-    learnt = order[len(kept_back) :]
-    by_language = [own for k in range(len(names)) if len(own := learnt[labels[learnt] == k])]
+    by_language = [order[labels[order] == k] for k in range(len(names))]
+    kept_back = np.concatenate([own[: int(len(own) * settings.held_back)] for own in by_language])
+    by_language = [own[int(len(own) * settings.held_back) :] for own in by_language]
     embeddings = rng.normal(0, 0.1, (settings.buckets, settings.dimensions)).astype(np.float32)
     layer = np.zeros((settings.dimensions, len(names)), np.float32)
     for step in range(settings.steps):
@@ -119,16 +121,32 @@ def train(texts: list[str], languages: list[str], settings: Training = Training(
     return LanguageModel(names, (scores * best).astype(np.float32), limit)
 
 
+def _pieces(text: Column, settings: Training) -> Column:
+    """A text, or evenly spaced pieces of it if it is longer than the sample takes."""
+    size, last = settings.sample_chars // settings.pieces, max(1, settings.pieces - 1)
+    starts = [F.floor((F.char_length(text) - size) * i / last).cast("int") + 1 for i in range(settings.pieces)]
+    parts = [F.substr(text, start, F.lit(size)) for start in starts]
+    return F.when(F.char_length(text) <= settings.sample_chars, text).otherwise(F.concat_ws(" ", *parts))
+
+
+def training_sample(labelled: DataFrame, settings: Training = Training()) -> DataFrame:
+    """doc_id, text and lang of about ``sample_docs`` documents of each language, drawn by a hash.
+
+    Rows without text or lang are left out.
+    """
+    usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != "")).select("doc_id", "text", "lang")
+    sizes = usable.groupBy("lang").agg(F.count("*").alias("n_docs"))
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 40)) * F.col("n_docs").cast("double") < settings.sample_docs * 2.0**40
+    return usable.join(F.broadcast(sizes), "lang").where(drawn).select("doc_id", _pieces(F.col("text"), settings).alias("text"), "lang")
+
+
 def fit(labelled: DataFrame, settings: Training = Training()) -> LanguageModel:
-    """Fit on a sample of ``labelled`` (doc_id, text, lang), drawn by a hash of doc_id.
+    """Fit on a sample of each language in ``labelled`` (doc_id, text, lang).
 
-    Rows without text or lang are left out. Only the sample comes to the driver. A table without
-    any labelled text gives a model that recognises nothing.
+    Only the sample comes to the driver. A table without any labelled text gives a model that
+    recognises nothing.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    total = max(1, usable.count())
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(1_000_000 * settings.sample_docs / total) + 1)
-    sample = usable.where(share).select("doc_id", F.substring("text", 1, settings.sample_chars).alias("text"), "lang")
+    sample = training_sample(labelled, settings)
     rows = sorted(sample.collect(), key=lambda r: (r.doc_id is None, r.doc_id, r.text))
     if not rows:
         return LanguageModel((), np.zeros((2, 0), np.float32), 1.0)

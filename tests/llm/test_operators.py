@@ -208,6 +208,20 @@ def test_language_on_held_out_documents(spark, no_docs):
     assert no_docs.select(language.identify(spark, F.col("text"), model)).count() == 0
 
 
+def test_rare_languages_and_ends_of_long_texts_are_learnt(spark):
+    rows = [(i, "kala moro tipa luna", "aa") for i in range(3_000)] + [(3_000, "schwer grund pfad licht", "bb")]
+    rows += [(3_001, "a" * 50_000 + "the end", "cc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    settings = language.Training(sample_docs=100, steps=100)
+    sample = language.training_sample(docs, settings).collect()
+    counts = Counter(r.lang for r in sample)
+    assert counts["bb"] == counts["cc"] == 1 and 50 < counts["aa"] < 200
+    long = next(r.text for r in sample if r.lang == "cc")
+    assert long.endswith("the end") and len(long) < 10_100
+    model = language.fit(docs, settings)
+    assert model.probabilities("pfad licht grund").argmax() == model.languages.index("bb")
+
+
 def test_url_rules(spark):
     urls = [
         "https://A.Example.ORG/es/x?q", "http://example.org/en/12#a", "http://example.org/en/2", "https://shop.com/de/1",
