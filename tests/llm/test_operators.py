@@ -222,6 +222,21 @@ def test_rare_languages_and_ends_of_long_texts_are_learnt(spark):
     assert model.probabilities("pfad licht grund").argmax() == model.languages.index("bb")
 
 
+def test_unlearned_languages_are_rejected_and_tables_are_not(spark):
+    draw = random.Random(2)
+    # Made-up languages; the last shares a third of its words with the first and is not learnt.
+    words = {k: ["".join(draw.choices(letters, k=draw.randrange(3, 9))) for _ in range(60)] for k, letters in {"aa": "aeioklmnpt", "bb": "aeuschrgdt", "cc": "aeiubvqzfj"}.items()}
+    words["cc"][:20] = words["aa"][:20]
+    prose = lambda k: " ".join(draw.choices(words[k], k=80))
+    learnt = [(prose(k), k) for k in ("aa", "bb") for _ in range(300)]
+    model = language.train(*map(list, zip(*learnt)), language.Training(steps=300))
+    tables = ["\n".join(f"{w} | {draw.random()} | {draw.random()}" for w in prose(k).split()) for k in ("aa", "bb") for _ in range(50)]
+    rows = [(t, "kept") for t in tables + [prose("aa") for _ in range(50)]] + [(prose("cc"), "foreign") for _ in range(50)]
+    found = spark.createDataFrame(rows, "text string, kind string").withColumn("p", language.identify(spark, F.col("text"), model)).collect()
+    rejected = {k: np.mean([r.p.rejected for r in found if r.kind == k]) for k in ("kept", "foreign")}
+    assert rejected["kept"] < 0.05 and rejected["foreign"] > 0.95
+
+
 def test_url_rules(spark):
     urls = [
         "https://A.Example.ORG/es/x?q", "http://example.org/en/12#a", "http://example.org/en/2", "https://shop.com/de/1",
