@@ -75,6 +75,17 @@ def test_quality_counts(docs, no_docs):
     assert quality.judge_quality(no_docs, trusted).count() == 0
 
 
+def test_random_strings_are_rejected_in_a_corpus_of_many_words(spark):
+    draw = random.Random(4)
+    prose = [" ".join(draw.choices([f"{w}{i}" for w in WORDS for i in range(50)], k=400)) for _ in range(300)]
+    # Made-up random strings, each of which occurs once; they outnumber all other words.
+    junk = [" ".join(f"{draw.getrandbits(60):x}" for _ in range(4_000)) for _ in range(100)]
+    docs = spark.createDataFrame(list(enumerate(prose + junk)), "doc_id long, text string")
+    for rules in (quality.QualityRules(), quality.QualityRules(frequent=100)):
+        found = by_id(quality.judge_quality(docs, docs.where("doc_id < 200").select("doc_id"), rules))
+        assert all(found[i].kept == (i < 300) for i in found) and len(found) == 400
+
+
 def test_contamination(spark, docs, no_docs):
     texts = made_up_texts()
     items = [(1, " ".join(texts[45].split()[20:50])), (2, "House SHIP"), (3, None), (4, ""), (None, "river")]
