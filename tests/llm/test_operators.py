@@ -86,6 +86,16 @@ def test_random_strings_are_rejected_in_a_corpus_of_many_words(spark):
         assert all(found[i].kept == (i < 300) for i in found) and len(found) == 400
 
 
+def test_every_trusted_document_counts(spark):
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("river").alias("text"))
+    docs = docs.unionByName(spark.range(60_000, 120_000).select(F.col("id").alias("doc_id"), F.lit("stone").alias("text")))
+    ratios = quality.log_ratios(docs, docs.where("doc_id < 60000 or doc_id >= 105000"), quality.QualityRules())
+    found = {r.hash: r.log_ratio for r in ratios.collect()}
+    river, stone = spark.range(1).select(F.xxhash64(F.lit("river")), F.xxhash64(F.lit("stone"))).first()
+    # 60,000 and 15,000 of 75,000 trusted documents, scaled to 120,000.
+    assert found[river] == pytest.approx(np.log(96_001 / 60_001)) and found[stone] == pytest.approx(np.log(24_001 / 60_001))
+
+
 def test_contamination(spark, docs, no_docs):
     texts = made_up_texts()
     items = [(1, " ".join(texts[45].split()[20:50])), (2, "House SHIP"), (3, None), (4, ""), (None, "river")]
