@@ -4,8 +4,8 @@ Templates are the word sequences of license names and notices. Every run of k wo
 document is hashed and joined with the positions of equal runs in the templates. Hits of one
 template whose offset (place in the document minus place in the template) is equal lie on one
 diagonal; an insertion or a deletion moves the following hits to a neighbouring diagonal. Votes are
-counted per diagonal, neighbouring diagonals are merged into spans, and a span is accepted if
-enough of the template's words are confirmed.
+counted per diagonal and neighbouring diagonals are merged into spans. A span is accepted if the
+document's words there, read in order, repeat enough of the template: each place counts once.
 """
 
 from __future__ import annotations
@@ -66,6 +66,36 @@ def _run_hashes(text: Column) -> Column:
     return runs(text)
 
 
+def verify(lines: list[dict]) -> tuple[int, int]:
+    """The most template places that a span repeats in order, and the first diagonal of those.
+
+    ``lines`` are its diagonals, each with the places found on it. From one place to the next the
+    diagonal may change by ``MAX_SHIFT``.
+    """
+    hits = sorted((line["diagonal"] + place, place) for line in lines for place in line["places"])
+    best: dict[tuple[int, int], tuple[int, int]] = {}
+    for pos, place in hits:
+        before = [
+            (best[at][0], -best[at][1])
+            for earlier in range(place)
+            for shift in range(-MAX_SHIFT, MAX_SHIFT + 1)
+            if (at := (pos - place + shift + earlier, earlier)) in best and at[0] < pos
+        ]
+        n, start = max(before, default=(0, place - pos))
+        best[pos, place] = n + 1, min(-start, pos - place)
+    n, start = max(((n, -start) for n, start in best.values()), default=(0, 0))
+    return n, -start
+
+
+def _verified(lines: Column) -> Column:
+    @F.arrow_udf("struct<n: int, start: int>")
+    def check(spans: pa.Array) -> pa.Array:
+        found = [dict(zip(("n", "start"), verify(span))) if span else None for span in spans.to_pylist()]
+        return pa.array(found, pa.struct([("n", pa.int32()), ("start", pa.int32())]))
+
+    return check(lines)
+
+
 def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
     """run, and the places where templates have it: template, label, exact, n_runs, place."""
     rows = []
@@ -84,7 +114,7 @@ def scan_licenses(
     start, share) sorted by start, words counted from 0.
 
     ``phrases`` must occur word by word; of ``notices``, ``MIN_SHARE`` of the runs must be found
-    on diagonals at most ``MAX_SHIFT`` apart. Texts that are null or have no words have no spans.
+    in order, on diagonals at most ``MAX_SHIFT`` apart. Texts that are null or have no words have no spans.
     Rows equal in doc_id and number of words count as one document. The templates are broadcast:
     they are arguments, not data.
     """
@@ -96,16 +126,23 @@ def scan_licenses(
     hits = hits.withColumn("diagonal", F.col("pos") - 1 - F.col("place"))
 
     key = ["doc_id", "n_words", "template", "label", "exact", "n_runs"]
-    votes = hits.groupBy(*key, "diagonal").agg(F.countDistinct("place").alias("votes"))
+    votes = hits.groupBy(*key, "diagonal").agg(F.collect_set("place").alias("places"))
     # A phrase needs its own diagonal in full; diagonals of a notice merge with close ones.
-    complete = votes.where("template is null or not exact or votes = n_runs")
+    complete = votes.where("template is null or not exact or size(places) = n_runs")
     along = Window.partitionBy("doc_id", "n_words", "template").orderBy("diagonal")
     apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > MAX_SHIFT)
     merged = (
         complete.withColumn("opens", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("opens").over(along))
         .groupBy(*key, "span")
-        .agg(F.min("diagonal").alias("start"), F.least(F.lit(1.0), F.sum("votes") / F.col("n_runs")).alias("share"))
+        .agg(F.min("diagonal").alias("start"), F.collect_list(F.struct("diagonal", "places")).alias("lines"))
+    )
+    n_places = F.size(F.array_distinct(F.flatten("lines.places")))
+    enough = F.col("template").isNotNull() & (n_places / F.col("n_runs") >= MIN_SHARE)
+    checked = merged.withColumn("verified", _verified(F.when(enough & ~F.col("exact"), F.col("lines")))).select(
+        *key,
+        F.when(F.col("exact"), F.col("start")).otherwise(F.col("verified.start")).alias("start"),
+        F.when(F.col("exact"), F.lit(1.0)).otherwise(F.col("verified.n") / F.col("n_runs")).alias("share"),
     )
-    accepted = F.when(F.col("template").isNotNull() & (F.col("share") >= MIN_SHARE), F.struct("start", "label", "exact", "share"))
-    return merged.groupBy("doc_id", "n_words").agg(F.array_sort(F.collect_list(accepted)).alias("spans"))
+    accepted = F.when(F.col("share") >= MIN_SHARE, F.struct("start", "label", "exact", "share"))
+    return checked.groupBy("doc_id", "n_words").agg(F.array_sort(F.collect_list(accepted)).alias("spans"))

@@ -137,6 +137,16 @@ def test_licenses(spark):
     assert licenses.scan_licenses(spark, docs.where("false")).count() == 0
 
 
+def test_repeated_and_shuffled_words_are_no_license(spark):
+    notice = next(text for text, label in licenses.NOTICES.items() if label == "mit-text")
+    words = notice.split()
+    pairs = [" ".join(words[i : i + 4]) for i in range(0, len(words), 4)]
+    texts = ["free of charge " * 10, " ".join(reversed(pairs)), f"free of charge free of charge {notice}", " ".join([*words[:9], "new", *words[9:]])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = {i: [(s.label, s.start) for s in r.spans] for i, r in by_id(licenses.scan_licenses(spark, docs)).items()}
+    assert spans == {0: [], 1: [], 2: [("mit-text", 6)], 3: [("mit-text", 0)]}
+
+
 def test_near_duplicates(spark, docs, no_docs, tmp_path):
     sets, texts = {}, made_up_texts()
     for i, text in enumerate(texts):
