@@ -12,6 +12,8 @@ read.
 
 from __future__ import annotations
 
+import base64
+import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
@@ -64,19 +66,27 @@ def _headers(block: bytes) -> dict[str, str]:
 
 
 def parse_record(data: bytes, at: int) -> tuple[dict, int]:
-    """The record that starts at an offset of a decompressed frame, and where it ends."""
+    """The record that starts at an offset of a decompressed frame, and where it ends.
+
+    Size and digest of a payload are those of the bytes read; a revisit has them in its headers.
+    """
     split = data.index(b"\r\n\r\n", at)
     fields = _headers(data[at:split])
     start, end = split + 4, split + 4 + int(fields["Content-Length"])
     http = data.index(b"\r\n\r\n", start, end)
     name = lambda key: fields[key][1 + len(_RECORD_ID) : -1] if key in fields else None
+    payload = data[http + 4 : end] if fields["WARC-Type"] == "response" else None
+    if payload is None:
+        size, digest = int(_headers(data[start:http])["Content-Length"]), fields["WARC-Payload-Digest"].removeprefix("sha1:")
+    else:
+        size, digest = len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode()
     record = {
         "record_id": name("WARC-Record-ID"),
         "record_type": fields["WARC-Type"],
         "refers_to": name("WARC-Refers-To"),
-        "payload_bytes": int(_headers(data[start:http])["Content-Length"]),
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-        "payload": data[http + 4 : end] if fields["WARC-Type"] == "response" else None,
+        "payload_bytes": size,
+        "payload_digest": digest,
+        "payload": payload,
     }
     return record, end + 4
 

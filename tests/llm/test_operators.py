@@ -307,3 +307,12 @@ def test_archive_round_trip(spark, tmp_path):
     one = warc.read_archive(index.where("record_id = '5'"), str(tmp_path / "a")).collect()
     assert [r.record_id for r in one] == ["5"]
     assert warc.write_archive(spark, pages.where("false"), str(tmp_path / "b")).count() == 0
+
+
+def test_digest_and_size_are_those_of_the_payload_read():
+    head = b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:1>\r\nWARC-Payload-Digest: sha1:AAAA\r\nContent-Length: 46\r\n\r\n"
+    # Made up for the test: a damaged payload, shorter than its headers say.
+    body = b"HTTP/1.1 200 OK\r\nContent-Length: 99\r\n\r\ndamaged"
+    record, _ = warc.parse_record(head + body + b"\r\n\r\n", 0)
+    assert record["payload"] == b"damaged" and record["payload_bytes"] == 7
+    assert record["payload_digest"] == base64.b32encode(hashlib.sha1(b"damaged").digest()).decode()
