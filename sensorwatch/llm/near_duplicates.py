@@ -118,7 +118,8 @@ def _shingles(text: Column, words: int) -> Column:
 def similar_by_sketch(one: dict[str, np.ndarray], other: dict[str, np.ndarray], least: float) -> np.ndarray:
     """Which pairs of two blocks may have a similarity of ``least``, by size and odd sketch.
 
-    Errs towards passing a pair, by three and a half standard deviations of the estimate.
+    Errs towards passing a pair, by four and a half standard deviations of the estimate: it drops about
+    3 in a million pairs that are just similar enough, no more than the bands miss.
     """
     size, size2 = one["n_shingles"][:, None], other["n_shingles"][None]
     differ = np.bitwise_count(one["sketch"][:, None] ^ other["sketch"][None]).sum(2, dtype=np.int64)
@@ -132,7 +133,7 @@ def similar_by_sketch(one: dict[str, np.ndarray], other: dict[str, np.ndarray],
     sampling = least * (1 - least) * filled * (1 - filled / np.maximum(union, filled) + 1 / BINS)
     folding = np.maximum(SKETCH_BITS / 4 * (1 - even**2) - apart * even**2, 0) / (2 * even) ** 2
     noise = np.sqrt(sampling + folding)
-    return (np.minimum(size, size2) >= least * np.maximum(size, size2)) & (shared + 3.5 * noise + 0.25 >= least * filled)
+    return (np.minimum(size, size2) >= least * np.maximum(size, size2)) & (shared + 4.5 * noise + 0.25 >= least * filled)
 
 
 def _compare_blocks(settings: NearDuplicates) -> Column:
