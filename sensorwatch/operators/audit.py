@@ -80,6 +80,9 @@ def merge_incidents(feed: DataFrame, length_seconds: int = WINDOW_SECONDS) -> Da
 
     ``feed`` is the deduplicated feed. Alerts whose window_start is not a time are left out; NaN
     and null means don't count towards the extremes.
+
+    Alerts are merged within each day first. Only what touches a day's border is then joined
+    across days, so no task needs all alerts of a code.
     """
     start = F.when(
         F.col("window_start").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d$"),
@@ -87,17 +90,36 @@ def merge_incidents(feed: DataFrame, length_seconds: int = WINDOW_SECONDS) -> Da
     )
     number = lambda mean: F.nanvl(mean, F.lit(None).cast("double"))
     alerts = feed.select("code", start.alias("start"), number("t_avg").alias("t"), number("h_avg").alias("h"))
-    order = Window.partitionBy("code").orderBy("start")
-    gap = F.unix_seconds("start") - F.unix_seconds(F.lag("start").over(order))
-    numbered = alerts.where("start is not null").withColumn("opens", F.coalesce(gap > length_seconds, F.lit(True)).cast("int"))
+    span = max(86_400, length_seconds)
+    day = F.floor(F.unix_seconds("start") / span)
+
+    def numbered(rows: DataFrame, keys: list[str], last: str) -> DataFrame:
+        order = Window.partitionBy(*keys).orderBy("start")
+        gap = F.unix_seconds("start") - F.unix_seconds(F.lag(last).over(order))
+        opens = rows.withColumn("opens", F.coalesce(gap > length_seconds, F.lit(True)).cast("int"))
+        return opens.withColumn("incident", F.sum("opens").over(order))
+
+    extremes = [F.min("t_min").alias("t_min"), F.max("t_max").alias("t_max"), F.min("h_min").alias("h_min"), F.max("h_max").alias("h_max")]
+    daily = (
+        numbered(alerts.where("start is not null").withColumn("day", day), ["code", "day"], "start")
+        .groupBy("code", "day", "incident")
+        .agg(
+            F.min("start").alias("start"), F.max("start").alias("last"), F.count("*").alias("n"),
+            F.min("t").alias("t_min"), F.max("t").alias("t_max"), F.min("h").alias("h_min"), F.max("h").alias("h_max"),
+        )
+    )
+    at_border = (F.unix_seconds("start") - F.col("day") * span <= length_seconds) | (
+        (F.col("day") + 1) * span - F.unix_seconds("last") <= length_seconds
+    )
+    # An incident away from the borders has its own start as key and stays alone.
     return (
-        numbered.withColumn("incident", F.sum("opens").over(order))
-        .groupBy("code", "incident")
+        numbered(daily.withColumn("alone", F.when(~at_border, F.col("start"))), ["code", "alone"], "last")
+        .groupBy("code", "alone", "incident")
         .agg(
             F.min("start").alias("incident_start"),
-            F.timestamp_seconds(F.unix_seconds(F.max("start")) + length_seconds).alias("incident_end"),
-            F.count("*").alias("n_alerts"),
-            F.min("t").alias("t_min"), F.max("t").alias("t_max"), F.min("h").alias("h_min"), F.max("h").alias("h_max"),
+            F.timestamp_seconds(F.unix_seconds(F.max("last")) + length_seconds).alias("incident_end"),
+            F.sum("n").alias("n_alerts"),
+            *extremes,
         )
-        .drop("incident")
+        .drop("alone", "incident")
     )

@@ -5,6 +5,7 @@ import math
 
 import pytest
 
+from sensorwatch.operators.audit import merge_incidents
 from sensorwatch.plans import alerts, readings
 from sensorwatch.sources.rule_sheets import EXPECTED_HEADER, load_sheets, validate_sheets
 from sensorwatch.streaming import tables
@@ -48,6 +49,17 @@ def test_incidents_cover_every_alert_once(spark):
     assert {tuple(r)[:4] for r in alerts.alert_incidents(spark, folder).collect()} == expected
 
 
+def test_incidents_cross_midnight_and_no_task_needs_a_whole_code(spark):
+    midnight = dt.datetime(2024, 5, 2)
+    starts = [midnight + dt.timedelta(seconds=30 * i) for i in (*range(-4, 3), *range(1_000, 1_003), *range(2_878, 5_762))]
+    feed = spark.createDataFrame([(101, s.isoformat(), float(i), 1.0) for i, s in enumerate(starts)], "code int, window_start string, t_avg double, h_avg double")
+    merged = merge_incidents(feed)
+    found = sorted((r.incident_start, r.n_alerts, r.t_min, r.t_max) for r in merged.collect())
+    assert found == [(starts[0], 7, 0, 6), (starts[7], 3, 7, 9), (starts[10], 2_884, 10, 2_893)]
+    plan = merged._jdf.queryExecution().optimizedPlan().toString()
+    assert "day#" in [line for line in plan.splitlines() if "Window [" in line][-1]
+
+
 def test_published_stream_reads_part_files_and_resumes(spark, tmp_path):
     archive = spark.read.parquet(f"{table_folder('sf0.001')}/sensor_readings.parquet")
     path = str(tmp_path / "sensor_readings.parquet")
