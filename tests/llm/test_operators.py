@@ -321,13 +321,13 @@ def test_digest_and_size_are_those_of_the_payload_read():
 def test_sketches_rarely_drop_a_similar_pair():
     draw, differ, samples = np.random.default_rng(6), [], []
     for _ in range(500):
-        union = draw.integers(1 << 64, size=1_000, dtype=np.uint64)
-        (n, a), (_, b) = (near_duplicates._sketch(np.sort(part)) for part in (union[:900], union[100:]))
+        union = draw.integers(1 << 64, size=10_000, dtype=np.uint64)
+        (n, a), (_, b) = (near_duplicates._sketch(np.sort(part)) for part in (union[:9_000], union[1_000:]))
         samples.append(n)
         differ.append(sum((x ^ y).bit_count() for x, y in zip(a, b)))
     far = int(np.mean(differ) + 4.2 * np.std(differ))
     block = lambda bits: {
-        "n_shingles": np.array([900]), "n_samples": np.array([int(np.mean(samples))]),
+        "n_shingles": np.array([9_000]), "n_samples": np.array([int(np.mean(samples))]),
         "sketch": np.packbits(np.arange(near_duplicates.SKETCH_BITS) < bits).view(np.uint64)[None],
     }
     assert near_duplicates.similar_by_sketch(block(0), block(far), 0.8).all()
