@@ -8,7 +8,7 @@ and associative, which makes partial sums safe to combine across tasks, buckets,
 micro-batches and state. The mean is that exact sum divided by the count, rounded
 once to double.
 
-Values with more decimals are summed as 38-digit decimals, which is exact as well.
+Values with more decimals, up to 18, are summed as 38-digit decimals, which is exact as well.
 Only values of at least 1e10, far from any measurement, are summed as doubles. NaN makes
 the mean NaN, infinities follow IEEE arithmetic, and nulls are skipped.
 """
@@ -23,7 +23,9 @@ DEFAULT_SCALE = 2
 # Largest magnitude summed exactly. In units it leaves a 64-bit sum room for 9 million values of
 # that size per group and task, and for any number of ordinary ones.
 _MAX_EXACT = 1e10
-_DECIMAL = "decimal(38,15)"
+_DECIMAL = "decimal(38,18)"
+# Whole numbers up to this are exact as doubles.
+_EXACT_DOUBLE = 2**53
 
 
 def partial_aggs(x: Column, prefix: str, scale: int = DEFAULT_SCALE) -> list[Column]:
@@ -35,7 +37,7 @@ def partial_aggs(x: Column, prefix: str, scale: int = DEFAULT_SCALE) -> list[Col
     return [
         F.count(x).alias(f"{prefix}_cnt"),
         F.sum(F.when(whole, units.try_cast("long"))).alias(f"{prefix}_units"),
-        F.sum(F.when(exact & ~whole, x.try_cast(_DECIMAL))).alias(f"{prefix}_fine"),
+        F.sum(F.when(exact & ~whole, x.try_cast("decimal(30,18)"))).alias(f"{prefix}_fine"),
         F.sum(F.when(~exact & ~F.isnan(x), x)).alias(f"{prefix}_rest"),
         F.bool_or(F.isnan(x)).alias(f"{prefix}_nan"),
     ]
@@ -70,20 +72,33 @@ def merge_frames(prefix: str, frames: list[WindowSpec], to: str) -> list[Column]
     ]
 
 
+def _divide_once(total: Column, cnt: Column) -> Column:
+    """A decimal total over a count, rounded only when the quotient becomes a double.
+
+    Spark keeps few decimals in the quotient of a large decimal. So the whole part is taken off
+    first; what is left is smaller than the count and keeps 24 decimals, more than can decide how
+    any quotient rounds.
+    """
+    whole = F.floor(total.cast("double") / cnt).cast("decimal(11,0)")
+    rest = (total - (whole * cnt.cast("decimal(13,0)")).cast("decimal(19,0)")).cast("decimal(31,18)")
+    return (whole + rest / cnt.cast("decimal(13,0)")).cast("double")
+
+
 def finish_mean(prefix: str, scale: int = DEFAULT_SCALE) -> Column:
     """The mean from merged parts: null without values, NaN if any value is NaN."""
-    cnt = F.col(f"{prefix}_cnt")
-    units = F.col(f"{prefix}_units")
-    fine, rest = F.col(f"{prefix}_fine"), F.col(f"{prefix}_rest")
-    unit = float(10**scale)
-    exact = units.cast("double") / (cnt.cast("double") * unit)
-    written = F.coalesce(fine, F.lit(0).cast(_DECIMAL)) + F.coalesce(units, F.lit(0)).cast("decimal(20,0)") / F.lit(10**scale)
-    mixed = (written.cast("double") + F.coalesce(rest, F.lit(0.0))) / cnt.cast("double")
+    cnt, units, fine, rest = (F.col(f"{prefix}_{part}") for part in ("cnt", "units", "fine", "rest"))
+    # Both numbers are exact as doubles, so the division rounds once.
+    quick = units.cast("double") / (cnt.cast("double") * float(10**scale))
+    total = F.coalesce(fine, F.lit(0).cast(_DECIMAL)) + (
+        F.coalesce(units, F.lit(0)).cast("decimal(19,0)") / F.lit(10**scale)
+    ).cast("decimal(37,18)")
+    with_huge = (total.cast("double") + rest) / cnt.cast("double")
     return (
         F.when(cnt == 0, F.lit(None).cast("double"))
         .when(F.col(f"{prefix}_nan"), F.lit(float("nan")))
-        .when(rest.isNull() & fine.isNull(), exact)
-        .otherwise(mixed)
+        .when(rest.isNotNull(), with_huge)
+        .when(fine.isNull() & (F.abs(units) < _EXACT_DOUBLE), quick)
+        .otherwise(_divide_once(total.cast("decimal(37,18)"), cnt))
     )
 
 

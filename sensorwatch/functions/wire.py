@@ -5,11 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from sensorwatch.schemas import ALERT_PAYLOAD_SCHEMA, READING_SCHEMA
-
-# Zone-less times on the wire mean UTC, whatever the session zone is.
-_JSON_OPTIONS = {"timeZone": "UTC", "allowSingleQuotes": "false"}
-
 WINDOW_BOUND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss"
 ALERT_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 READING_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -20,34 +15,58 @@ def utf8(col: Column) -> Column:
     return col.cast("string")
 
 
-def json_text(value: Column) -> Column:
-    """Record bytes as text, or null if they can't be a JSON object by their last character.
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# A full ISO-8601 time: date, hours and minutes, then optional seconds and zone offset.
+_DATE_TIME = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?$"
+# Unix seconds beyond this have no 64-bit count of microseconds.
+_LAST_SECOND = (2**63 - 1) // 1_000_000
+
 
-    Spark's reader stops after the first object and would take what follows it for valid.
+def parse_object(value: Column, fields: str) -> Column:
+    """Record bytes as a column for :func:`field`, parsed under a schema such as "code: variant".
+
+    Spark's reader stops after the first object of a text and would take what follows it for
+    valid. Read as an array of one object, such a text is not JSON or holds several objects.
+    Unknown fields are ignored and names match exactly; a mistyped field becomes null on its own.
     """
-    text = utf8(value)
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), text)
+    wrapped = F.concat(F.lit("["), utf8(value), F.lit("]"))
+    return F.from_json(wrapped, f"array<struct<{fields}>>", _JSON_OPTIONS)
 
 
-def written_as(value: Column, field: str, form: str) -> Column:
-    """Whether a field of a JSON record is written in a form, given as a regular expression."""
-    return utf8(value).rlike(f'"{field}"\\s*:\\s*{form}')
+def object_fields(parsed: str, names: tuple[str, ...]) -> list[Column]:
+    """Fields of the one object in a column made by :func:`parse_object`; nulls if there isn't one."""
+    return [F.when(F.size(parsed) == 1, F.get(parsed, F.lit(0))[name]).alias(name) for name in names]
 
 
-def parse_reading(value: Column) -> Column:
-    """Parse a reading value into a struct of the four typed fields.
+def _is_text(json: Column) -> Column:
+    return F.schema_of_variant(json) == "STRING"
 
-    Permissive: unknown fields are ignored and names match exactly; a mistyped
-    field becomes null on its own; null, empty or non-JSON input gives four nulls.
-    Times are ISO-8601 text (no zone means UTC) or whole Unix seconds; the text
-    "NaN" is read as NaN for the measures.
-    """
-    return F.from_json(json_text(value), READING_SCHEMA, _JSON_OPTIONS)
+
+def text_only(json: Column) -> Column:
+    """A JSON value that was written as text; null for numbers and anything else."""
+    return F.when(_is_text(json), F.try_variant_get(json, "$", "string"))
+
+
+def time_of_text(text: Column) -> Column:
+    """A full ISO-8601 time, in UTC if it names no zone; null for a date or time of day alone."""
+    zone = F.when((F.length(text) > 16) & F.substring(text, 17, 30).rlike("[Z+-]"), "").otherwise("Z")
+    return F.when(text.rlike(_DATE_TIME), F.concat(text, zone).try_cast("timestamp"))
+
+
+def time_only(json: Column) -> Column:
+    """A JSON value that is a full ISO-8601 text or a whole number of Unix seconds, as a time."""
+    seconds = F.try_variant_get(json, "$", "long")
+    whole = (F.schema_of_variant(json) == "BIGINT") & seconds.between(-_LAST_SECOND, _LAST_SECOND)
+    return F.when(_is_text(json), time_of_text(F.try_variant_get(json, "$", "string"))).when(
+        whole, F.timestamp_seconds(seconds)
+    )
 
 
-def parse_alert(value: Column) -> Column:
-    """Parse an alert value into its typed payload struct."""
-    return F.from_json(json_text(value), ALERT_PAYLOAD_SCHEMA, _JSON_OPTIONS)
+def number_only(json: Column) -> Column:
+    """A JSON number as a double. Of texts, only "NaN" counts, which has no other form in JSON."""
+    kind = F.schema_of_variant(json)
+    nan = F.when(F.try_variant_get(json, "$", "string") == "NaN", float("nan"))
+    return F.when(kind == "STRING", nan).when(kind != "BOOLEAN", F.try_variant_get(json, "$", "double"))
 
 
 def alert_payload(

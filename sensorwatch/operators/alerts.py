@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.functions.routing import route_topic
-from sensorwatch.functions.wire import alert_payload, parse_alert, written_as
+from sensorwatch.functions.wire import alert_payload, number_only, object_fields, parse_object, text_only, time_of_text
 from sensorwatch.schemas import DEFAULT_ROUTES
 
+_FIELDS = (
+    "window: struct<start: variant, `end`: variant>, t_avg: variant, h_avg: variant, code: variant, message: variant,"
+    " timestamp: variant"
+)
 ALERT_COLUMNS = ("topic", "window_start", "window_end", "t_avg", "h_avg", "code", "message")
 
 
@@ -53,26 +57,19 @@ def decode_alerts(records: DataFrame, keep: tuple[str, ...] = ("topic", "partiti
     """
     # Emitted through a generator so that filters on decoded fields are not
     # pushed below it and the value is parsed once (see decode_readings).
-    parsed = records.select(*keep, F.col("value").alias("_value"), F.inline(F.array(F.struct(parse_alert(F.col("value")).alias("_a")))))
-
-    def text(field: str) -> Column:
-        """A field that counts only if it is written as text."""
-        return F.when(written_as(F.col("_value"), field, '"'), F.col(f"_a.{field}"))
-
-    def number(field: str) -> Column:
-        """A number; text counts only as NaN, which has no other form in JSON."""
-        x = F.col(f"_a.{field}")
-        return F.when(F.isnan(x) | ~written_as(F.col("_value"), field, '"'), x)
-
-    return parsed.select(
-        *keep,
-        F.col("_a.window.start").alias("window_start"),
-        F.col("_a.window.end").alias("window_end"),
-        number("t_avg").alias("t_avg"),
-        number("h_avg").alias("h_avg"),
-        text("code").alias("code"),
-        text("message").alias("message"),
-        text("timestamp").alias("alert_time"),
+    kept = [F.col(c).alias(f"_kept_{c}") for c in keep]
+    parsed = F.inline(F.array(F.struct(parse_object(F.col("value"), _FIELDS).alias("_parsed"))))
+    names = ("window", "t_avg", "h_avg", "code", "message", "timestamp")
+    rows = records.select(*kept, parsed).select(*[f"_kept_{c}" for c in keep], *object_fields("_parsed", names))
+    return rows.select(
+        *[F.col(f"_kept_{c}").alias(c) for c in keep],
+        text_only(F.col("window.start")).alias("window_start"),
+        text_only(F.col("window.end")).alias("window_end"),
+        number_only(F.col("t_avg")).alias("t_avg"),
+        number_only(F.col("h_avg")).alias("h_avg"),
+        text_only(F.col("code")).alias("code"),
+        text_only(F.col("message")).alias("message"),
+        time_of_text(text_only(F.col("timestamp"))).alias("alert_time"),
     )
 
 

@@ -5,30 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.wire import parse_reading, utf8, written_as
+from sensorwatch.functions.wire import number_only, object_fields, parse_object, time_only, utf8
 
 RECORD_ID = ("topic", "partition", "offset")
 READING_FIELDS = ("sensor_id", "timestamp", "temperature", "humidity")
 
 
-def _number_or_null(measure: str) -> F.Column:
-    """Spark's JSON reader turns the texts "Infinity", "+INF", "-INF" and the like
-    into infinite doubles; a measure given as text other than "NaN" is null. Only
-    rows whose value is already infinite run the text test."""
-    x = F.col(measure)
-    infinite = (x == F.lit(float("inf"))) | (x == F.lit(float("-inf")))
-    quoted = written_as(F.col("_value"), measure, '"')
-    # NaN without quotes is not JSON.
-    wrong = (infinite & quoted) | (F.isnan(x) & ~quoted)
-    return F.when(wrong, F.lit(None).cast("double")).otherwise(x).alias(measure)
-
-
-def _time_or_null() -> F.Column:
-    """Spark also reads a date or a time of day alone as a time, filling in the rest. Those
-    fall on a whole minute, so only such rows run the text test."""
-    ts = F.col("timestamp")
-    complete = written_as(F.col("_value"), "timestamp", r'(-?\d|"[^"]*\d[T ]\d\d?:\d\d)')
-    return F.when((F.unix_seconds(ts) % 60 == 0) & ~complete, F.lit(None).cast("timestamp")).otherwise(ts).alias("timestamp")
+_FIELDS = "sensor_id: int, timestamp: variant, temperature: variant, humidity: variant"
 
 
 def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> DataFrame:
@@ -37,14 +20,18 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> Da
     Bad values give nulls, never errors. Only ``value`` and the kept columns are
     read from storage.
     """
-    # The parsed struct is emitted through a generator: a later filter on a
+    # The parsed object is emitted through a generator: a later filter on a
     # decoded field cannot be pushed below a generator, so Spark never inlines
     # the parse into that filter and every value is parsed exactly once.
     kept = [F.col(c).alias(f"_kept_{c}") for c in keep]
-    parsed = records.select(*kept, F.col("value").alias("_value"), F.inline(F.array(parse_reading(F.col("value")))))
-    keep = [F.col(f"_kept_{c}").alias(c) for c in keep]
-    return parsed.select(
-        *keep, "sensor_id", _time_or_null(), _number_or_null("temperature"), _number_or_null("humidity")
+    parsed = F.inline(F.array(F.struct(parse_object(F.col("value"), _FIELDS).alias("_parsed"))))
+    rows = records.select(*kept, parsed).select(*[f"_kept_{c}" for c in keep], *object_fields("_parsed", READING_FIELDS))
+    return rows.select(
+        *[F.col(f"_kept_{c}").alias(c) for c in keep],
+        "sensor_id",
+        time_only(F.col("timestamp")).alias("timestamp"),
+        number_only(F.col("temperature")).alias("temperature"),
+        number_only(F.col("humidity")).alias("humidity"),
     )
 
 

@@ -29,21 +29,6 @@ RULE_SCHEMA = T.StructType(
 RULE_COLUMNS = [f.name for f in RULE_SCHEMA.fields]
 RULE_DDL = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in RULE_SCHEMA.fields)
 
-# The JSON alert as it travels on an alert topic.
-ALERT_PAYLOAD_SCHEMA = T.StructType(
-    [
-        T.StructField(
-            "window",
-            T.StructType([T.StructField("start", T.StringType()), T.StructField("end", T.StringType())]),
-        ),
-        T.StructField("t_avg", T.DoubleType()),
-        T.StructField("h_avg", T.DoubleType()),
-        T.StructField("code", T.StringType()),
-        T.StructField("message", T.StringType()),
-        T.StructField("timestamp", T.TimestampType()),
-    ]
-)
-
 # One record of a topic, in the columns a topic stream source gives.
 RECORD_SCHEMA = T.StructType(
     [

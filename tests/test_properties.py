@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from sensorwatch.operators.rules import match_rules
 from sensorwatch.operators.windows import assign_windows, window_averages
-from sensorwatch.schemas import READING_SCHEMA
+from sensorwatch.schemas import READING_SCHEMA, RULE_SCHEMA
 from tests import simulate
 from tests.compare import assert_same_rows
 
@@ -17,6 +19,7 @@ measure = st.one_of(
     st.none(),
     st.just(float("nan")),
     st.integers(-20_000, 90_000).map(lambda c: c / 100),
+    st.integers(-400_000_000, 900_000_000).map(lambda c: c / 1_000_000),
     st.sampled_from([850.0, -127.0, 0.0, 40.0, 60.0]),
 )
 reading = st.tuples(
@@ -49,7 +52,7 @@ def _expected(rows, length_s=60, slide_s=30):
     ]
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(reading, min_size=1, max_size=40))
 def test_window_averages_are_exact(spark, rows):
     got = window_averages(_frame(spark, rows)).collect()
@@ -69,3 +72,12 @@ def test_each_reading_lies_in_two_windows(spark, rows):
     df = _frame(spark, rows).withColumnRenamed("sensor_id", "row")
     got = assign_windows(df, keep=("row",)).groupBy("row").count().collect()
     assert sorted(r["count"] for r in got) == [2] * len(rows)
+
+
+@pytest.mark.parametrize("values", [[35.159, 35.161], [35.1234565, 35.1965435], [0.1, 0.2, 105.18], [35.16]])
+def test_a_mean_on_a_bound_breaks_no_rule(spark, values):
+    rows = [(BASES[1], i, 0, v, None) for i, v in enumerate(values)]
+    rule = (1, None, None, 35.16, 100.0, "104", "above 35.16")
+    windows = window_averages(_frame(spark, rows))
+    assert {r.t_avg for r in windows.collect()} == {35.16}
+    assert match_rules(windows, spark.createDataFrame([rule], RULE_SCHEMA)).count() == 0

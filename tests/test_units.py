@@ -84,6 +84,17 @@ def test_payload_cases(spark):
         "pretty": '{\n  "sensor_id": 1,\n  "timestamp": 1704067205,\n  "humidity": 7\n}',
         "inf_text": '{"sensor_id": 1, "timestamp": 1704067205, "temperature": "Infinity", "humidity": "-INF"}',
         "inf_number": '{"sensor_id": 1, "timestamp": 1704067205, "temperature": 1e999}',
+        "time_of_day": '{"sensor_id": 1, "timestamp": "10:15:42"}',
+        "t_time_of_day": '{"sensor_id": 1, "timestamp": "T10:15:42"}',
+        "date": '{"sensor_id": 1, "timestamp": "2024-01-01"}',
+        "text_unix": '{"sensor_id": 1, "timestamp": "1704067205"}',
+        "huge_unix": '{"sensor_id": 1, "timestamp": 9223372036854775807}',
+        "nested": '{"sensor_id": 1, "state": {"timestamp": "2024-01-01 00:00:00"}, "timestamp": "10:00:00"}',
+        "true": '{"sensor_id": true, "timestamp": true, "temperature": true}',
+        "two_objects": '{"sensor_id": 1, "timestamp": 1704067205}{"sensor_id": 2, "timestamp": 1704067205}',
+        "listed_objects": '{"sensor_id": 1, "timestamp": 1704067205}, {"sensor_id": 2}',
+        "text_after": '{"sensor_id": 1, "timestamp": 1704067205} x}',
+        "bare_nan": '{"sensor_id": 1, "timestamp": 1704067205, "temperature": NaN}',
         "junk": "not json",
         "empty": "",
         "null": None,
@@ -103,10 +114,28 @@ def test_payload_cases(spark):
     assert got["pretty"].humidity == 7.0
     assert got["inf_text"].temperature is None and got["inf_text"].humidity is None
     assert got["inf_number"].temperature == float("inf")
-    for case in ("junk", "empty", "null"):
+    for case in ("time_of_day", "t_time_of_day", "date", "text_unix", "huge_unix", "nested"):
+        assert got[case].timestamp is None and got[case].sensor_id == 1
+    for case in ("true", "two_objects", "listed_objects", "text_after", "bare_nan", "junk", "empty", "null"):
         assert all(getattr(got[case], f) is None for f in ("sensor_id", "timestamp", "temperature", "humidity"))
 
 
+def test_mistyped_alert_fields_are_null_on_their_own(spark):
+    # made-up alerts, each field in turn of the wrong type
+    values = [
+        '{"window": {"start": 1772446542, "end": true}, "t_avg": 1.5, "code": "101", "message": "m"}',
+        '{"window": {"start": "2026-03-02T10:15:30", "end": "x"}, "t_avg": "1.5", "code": 101, "message": 5}',
+        '{"window": "2026-03-02T10:15:30", "h_avg": "NaN", "code": "A1", "timestamp": "10:15:42"}',
+        '{"code": "101", "timestamp": "2026-03-02T10:16:47.120Z"}{"code": "102"}',
+    ]
+    df = spark.createDataFrame([(i, v.encode()) for i, v in enumerate(values)], "i INT, value BINARY")
+    a, b, c, d = sorted(decode_alerts(df, keep=("i",)).drop("h_avg").collect())
+    assert tuple(a)[1:] == (None, None, 1.5, "101", "m", None)
+    assert tuple(b)[1:] == ("2026-03-02T10:15:30", "x", None, None, None, None)
+    assert tuple(c)[1:] == (None, None, None, "A1", None, None)
+    assert set(tuple(d)[1:]) == {None}
+
+
 def test_alert_json_shape_and_round_trip(spark):
     rules = spark.createDataFrame(DEFAULT_RULES, RULE_SCHEMA)
     alerts = alerts_from_readings(golden(spark), rules)
