@@ -25,7 +25,8 @@ _NAMES = (
     "sensor_alert_stream", "sensor_alert_stream_resume",
     "sensor_alert_stream_rule_change", "stream_closed_window_averages", "stream_window_averages_long_delay",
     "stream_late_data_counts", "typed_readings_alert_stream", "events_stream_alerts", "events_late_data",
-    "readings_publish_stream", "alert_feed_stream_read",
+    "readings_publish_stream", "alert_feed_stream_read", "sensor_alert_backfill_rules_in_force",
+    "sensor_alert_stream_deduplicated", "sensor_silence_alarm_stream", "customer_rule_digest",
 )
 
 

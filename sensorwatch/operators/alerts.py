@@ -33,10 +33,11 @@ def route_alerts(
     )
 
 
-def encode_alerts(alerts: DataFrame, alert_time: Column | None = None) -> DataFrame:
+def encode_alerts(alerts: DataFrame, alert_time: Column | None = None, headers: tuple[str, ...] = ()) -> DataFrame:
     """Alert rows -> topic records (topic, key, value): a null key and the JSON alert.
 
     ``alert_time`` defaults to processing time; pass a literal for a fixed clock.
+    ``headers`` are columns to keep beside the value.
     """
     stamp = F.current_timestamp() if alert_time is None else alert_time
     return alerts.select(
@@ -46,6 +47,7 @@ def encode_alerts(alerts: DataFrame, alert_time: Column | None = None) -> DataFr
             F.col("window_start"), F.col("window_end"), F.col("t_avg"), F.col("h_avg"),
             F.col("code"), F.col("message"), stamp,
         ).alias("value"),
+        *headers,
     )
 
 
@@ -73,12 +75,12 @@ def decode_alerts(records: DataFrame, keep: tuple[str, ...] = ("topic", "partiti
     )
 
 
-def typed_alerts(records: DataFrame) -> DataFrame:
+def typed_alerts(records: DataFrame, headers: tuple[str, ...] = ()) -> DataFrame:
     """Decode alert records written by this library back into alert rows.
 
     Window bounds become timestamps again (UTC), the form the jobs return.
     """
-    decoded = decode_alerts(records, keep=("topic",))
+    decoded = decode_alerts(records, keep=("topic", *headers))
     return decoded.select(
         "topic",
         F.to_timestamp("window_start", "yyyy-MM-dd'T'HH:mm:ss").alias("window_start"),
@@ -88,4 +90,5 @@ def typed_alerts(records: DataFrame) -> DataFrame:
         "code",
         "message",
         "alert_time",
+        *headers,
     )

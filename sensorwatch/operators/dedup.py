@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorwatch.operators.decode import READING_FIELDS, decode_readings
+from sensorwatch.operators.windows import finished_means, measure_aggs
+from sensorwatch.schemas import SLIDE_SECONDS, WINDOW_SECONDS
 
 
 def _value_digest(value: F.Column) -> F.Column:
@@ -80,6 +82,28 @@ def deduplicated_readings(records: DataFrame) -> DataFrame:
     )
 
 
+def streaming_deduplicated_averages(
+    records: DataFrame, delay: str, length_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
+) -> DataFrame:
+    """Window averages of a stream of records, each window once, in which copies count once.
+
+    Copies are recognised by what :func:`first_deliveries` groups by. They are removed for each
+    window by itself: state about a reading goes when its window closes, and from then on the
+    watermark drops later copies as late. A reading that is late for one of its windows still
+    counts in the other.
+    """
+    parsed = decode_readings(records, keep=("key", "value", "topic", "partition", "offset"))
+    window = F.window("timestamp", f"{length_seconds} seconds", f"{slide_seconds} seconds").alias("w")
+    counted = (
+        parsed.withWatermark("timestamp", delay)
+        .select(*_copy_group(parsed), "temperature", "humidity", window)
+        .dropDuplicates(["_key", "_digest", "_alone", "w"])
+    )
+    return counted.groupBy("w").agg(*measure_aggs()).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *finished_means()
+    )
+
+
 def distinct_archive_rows(archive: DataFrame) -> DataFrame:
     """One row per distinct archive row with ``copies``, its number of repeats.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.bands import breaks_rule, unused_pair_to_null
-from sensorwatch.sources.rules import sized_for_broadcast
+from sensorwatch.functions.bands import breaks_rule, inside_band, unused_pair_to_null
+from sensorwatch.operators.ranges import band_cells, number_cells
+from sensorwatch.sources.rules import BROADCAST_RULE_LIMIT, sized_for_broadcast
 
 
 def normalise_unused_bands(rules: DataFrame) -> DataFrame:
@@ -53,17 +54,50 @@ def flag_windows(windows: DataFrame, rules: DataFrame) -> DataFrame:
     return windows.crossJoin(side).select("window_start", "rule_id", "code", _side_test().alias("matches"))
 
 
-def match_rules(windows: DataFrame, rules: DataFrame, rule_keys: tuple[str, ...] = ()) -> DataFrame:
+def match_rules(
+    windows: DataFrame, rules: DataFrame, rule_keys: tuple[str, ...] = (), limit: int = BROADCAST_RULE_LIMIT
+) -> DataFrame:
     """One row per (window, rule) that the window breaks.
 
-    A theta join with no equality key; the broadcast rule table makes it a
-    broadcast nested-loop join, linear in the number of windows.
+    A rule table of up to ``limit`` rows is broadcast, which makes the join a nested loop, linear in
+    the number of windows. Larger ones are joined by the cells that their bands lie in.
     ``rule_keys`` are extra rule columns to carry (e.g. the sheet of a rule).
     """
-    side = sized_for_broadcast(_rule_side(rules, rule_keys))
-    return windows.join(side, _side_test(), "inner").select(
-        *rule_keys, *windows.columns, "rule_id", "code", "message"
-    )
+    side = _rule_side(rules, rule_keys)
+    if rules.count() <= limit:
+        matched = windows.join(F.broadcast(side), _side_test(), "inner")
+    else:
+        matched = _join_by_cells(windows, side)
+    return matched.select(*rule_keys, *windows.columns, "rule_id", "code", "message")
+
+
+def _join_by_cells(windows: DataFrame, side: DataFrame) -> DataFrame:
+    """The windows and rules for which :func:`_side_test` holds, without trying all pairs."""
+    def cells(of: dict[str, F.Column]) -> F.Column:
+        """The cells of both measures, each with the measure's name."""
+        named = lambda m: lambda c: F.struct(F.lit(m).alias("measure"), c["level"].alias("level"), c["cell"].alias("cell"))
+        none = F.array().cast("array<struct<measure: string, level: int, cell: bigint>>")
+        return F.concat(*[F.coalesce(F.transform(found, named(m)), none) for m, found in of.items()])
+
+    bands = {m: band_cells(F.col(f"_{m}_min"), F.col(f"_{m}_max")) for m in ("t", "h")}
+    by_cell = side.select("*", F.inline(cells(bands)))
+    # At most one row for each width of a cell.
+    levels = [r.level for r in by_cell.select("level").distinct().collect()] or [0]
+    means = {m: number_cells(F.col(f"{m}_avg"), levels) for m in ("t", "h")}
+    met = windows.select("*", F.inline(cells(means))).join(by_cell, ["measure", "level", "cell"])
+    in_t, in_h = (inside_band(F.col(f"{m}_avg"), F.col(f"_{m}_min"), F.col(f"_{m}_max")) for m in ("t", "h"))
+    # A rule whose two bands both hold is met twice.
+    return met.where(F.when(F.col("measure") == "t", in_t).otherwise(in_h & ~in_t))
+
+
+def match_rules_in_force(windows: DataFrame, rules: DataFrame, version: str) -> DataFrame:
+    """One row per window and rule that it breaks, out of the rules of the window's own version.
+
+    Both tables have the column ``version``; a null one is a version like any other.
+    """
+    side = sized_for_broadcast(_rule_side(rules.withColumnRenamed(version, "_version"), ("_version",)))
+    own = windows[version].eqNullSafe(side["_version"])
+    return windows.join(side, own & _side_test()).select(*windows.columns, "rule_id", "code", "message")
 
 
 # Rule tables up to this many rows are inlined into the plan as a literal array.

@@ -44,6 +44,36 @@ def silences(readings: DataFrame, length_seconds: int = WINDOW_SECONDS, slide_se
     return ends.select("sensor_id", "last_time", "next_time", fitting.cast("long").alias("n_windows")).where("n_windows > 0")
 
 
+ALARM_DDL = "sensor_id INT, last_time TIMESTAMP, missed_start TIMESTAMP"
+
+
+def silence_alarms(
+    readings: DataFrame, delay: str, length_seconds: int = WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS
+) -> DataFrame:
+    """sensor_id, last_time and missed_start whenever a sensor has missed a whole window.
+
+    As a stream, an alarm is raised once, when the watermark passes the end of the missed window,
+    also if the sensor sends nothing more. Every reading that could refute it is late by then.
+
+    A session lasts from a sensor's reading to just before the end of the next whole window, and a
+    further reading in that time extends it. So a session that closes is a missed window. Removing
+    repeated readings first also drops every late reading, which must not open a session.
+    """
+    slide = F.lit(slide_seconds * _US)
+    missed_us = slide_floor_us(F.col("timestamp"), slide_seconds) + slide
+    # Sessions that touch are merged, hence a microsecond less.
+    lasts_us = missed_us + F.lit(length_seconds * _US - 1) - F.unix_micros("timestamp")
+    gap = F.make_interval(secs=(lasts_us / F.lit(_US)).cast("decimal(18,6)"))
+    sent = readings.select("sensor_id", "timestamp").where("sensor_id is not null and timestamp is not null")
+    return (
+        sent.withWatermark("timestamp", delay)
+        .dropDuplicates(["sensor_id", "timestamp"])
+        .groupBy("sensor_id", F.session_window("timestamp", gap).alias("session"))
+        .agg(F.max("timestamp").alias("timestamp"))
+        .select("sensor_id", F.col("timestamp").alias("last_time"), F.timestamp_micros(missed_us).alias("missed_start"))
+    )
+
+
 def decisive_sensors(readings: DataFrame, rules: DataFrame, routes: Mapping[int, str] = DEFAULT_ROUTES) -> DataFrame:
     """One row per alert and sensor without whose readings the window would not break the rule,
     with the window's means over all sensors and over the others.

@@ -15,9 +15,12 @@ from sensorwatch.operators import rules as rl
 from sensorwatch.operators import sensors
 from sensorwatch.operators import windows as win
 from sensorwatch.operators.alerts import decode_alerts, encode_alerts, route_alerts, typed_alerts
+from sensorwatch.operators.versions import with_version_at
 from sensorwatch.schemas import DEFAULT_ROUTES, SLIDE_SECONDS, WINDOW_SECONDS
 from sensorwatch.session import use_utc, work_dir
 from sensorwatch.sources import tables
+from sensorwatch.sources.rule_sheets import load_sheets, validate_sheets
+from sensorwatch.sources.rules import default_rules
 from sensorwatch.sources.topics import read_record_files, write_record_files
 
 ALERT_OUTPUT = ("topic", "window_start", "window_end", "t_avg", "h_avg", "code", "message", "alert_time")
@@ -36,14 +39,19 @@ def alerts_from_readings(
     return route_alerts(rl.match_rules(windows, rules), routes)
 
 
-def publish_alerts(spark: SparkSession, alerts: DataFrame, out: str, alert_time: Column | None = None) -> DataFrame:
+def publish_alerts(
+    spark: SparkSession, alerts: DataFrame, out: str, alert_time: Column | None = None, headers: tuple[str, ...] = ()
+) -> DataFrame:
     """Write alerts as JSON records, one folder per topic, and return them typed.
 
     The returned rows are read back from what was written, so the alert time is
     the one on the records and the work is not repeated when they are collected.
+    ``headers`` are columns of the alerts that travel beside the JSON value.
     """
-    write_record_files(encode_alerts(alerts, alert_time), out)
-    return typed_alerts(read_record_files(spark, out)).select(*ALERT_OUTPUT)
+    write_record_files(encode_alerts(alerts, alert_time, headers), out, headers)
+    kinds = ", ".join(f"{c} {alerts.schema[c].dataType.simpleString()}" for c in headers)
+    *fields, alert_time = ALERT_OUTPUT
+    return typed_alerts(read_record_files(spark, out, kinds), headers).select(*fields, *headers, alert_time)
 
 
 def _rules(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,6 +74,21 @@ def sensor_alert_backfill_deduplicated(spark: SparkSession, folder: str, out: st
     return publish_alerts(spark, alerts, out or work_dir(spark, "alert-backfill-dedup"))
 
 
+def sensor_alert_backfill_rules_in_force(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Batch alerts by the rule sheet that was in force when each window ended.
+
+    Before the first accepted sheet the built-in rules apply, with a null sheet_id.
+    """
+    use_utc(spark)
+    windows = win.window_averages(dec.readings_only(tables.reading_records(spark, folder))).cache()
+    sheets = tables.rule_sheets(spark, folder)
+    accepted = validate_sheets(sheets).where("accepted")
+    judged = with_version_at(windows, "window_end", accepted, "uploaded_at", "sheet_id")
+    rules = load_sheets(sheets).unionByName(default_rules(spark), allowMissingColumns=True).cache()
+    alerts = route_alerts(rl.match_rules_in_force(judged, rules, "sheet_id"), keys=("sheet_id",))
+    return publish_alerts(spark, alerts, out or work_dir(spark, "alert-backfill-in-force"), headers=("sheet_id",))
+
+
 def typed_readings_alert_backfill(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Batch alerts from the typed reading archive."""
     use_utc(spark)

@@ -98,12 +98,13 @@ def write_topics_batch(records: DataFrame, connection: BrokerConnection) -> None
 # Folder transport: JSON-lines records under one sub-folder per topic.
 
 
-def write_record_files(records: DataFrame, folder: str) -> None:
+def write_record_files(records: DataFrame, folder: str, headers: tuple[str, ...] = ()) -> None:
     """Write records as JSON lines, one sub-folder per topic (``topic=<name>``).
 
-    Fails if the folder exists, so that a repeated run can't add its records twice.
+    Fails if the folder exists, so that a repeated run can't add its records twice. ``headers`` are
+    further columns to write beside key and value.
     """
-    records.select("key", "value", "topic").write.partitionBy("topic").json(folder)
+    records.select("key", "value", *headers, "topic").write.partitionBy("topic").json(folder)
 
 
 def record_files_sink(records: DataFrame, folder: str, checkpoint: str) -> DataStreamWriter:
@@ -118,6 +119,6 @@ def record_files_sink(records: DataFrame, folder: str, checkpoint: str) -> DataS
     )
 
 
-def read_record_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Records written by the folder transport, with their topic."""
-    return spark.read.schema(OUT_RECORD_DDL).json(folder)
+def read_record_files(spark: SparkSession, folder: str, headers: str = "") -> DataFrame:
+    """Records written by the folder transport, with their topic and the headers, given as DDL."""
+    return spark.read.schema(", ".join(filter(None, [headers, OUT_RECORD_DDL]))).json(folder)

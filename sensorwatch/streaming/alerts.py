@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from sensorwatch.functions.means import DEFAULT_SCALE
 from sensorwatch.operators import decode as dec
+from sensorwatch.operators import dedup, sensors
 from sensorwatch.operators import rules as rl
 from sensorwatch.operators import windows as win
 from sensorwatch.operators.alerts import encode_alerts, route_alerts, typed_alerts
@@ -47,6 +48,11 @@ def closed_window_alerts(
 ) -> DataFrame:
     """Alert records (topic, key, value) for windows the watermark has closed."""
     windows = win.streaming_window_averages(readings, delay, length_seconds, slide_seconds, scale)
+    return alerts_of_windows(windows, rules, routes)
+
+
+def alerts_of_windows(windows: DataFrame, rules: DataFrame, routes: Mapping[int, str] = DEFAULT_ROUTES) -> DataFrame:
+    """Alert records (topic, key, value) for windows that break rules."""
     return encode_alerts(route_alerts(rl.match_rules_inline(windows, rules), routes))
 
 
@@ -81,9 +87,9 @@ def deploy_broker_job(
 # Replays of the archived readings topic, one micro-batch per hour of broker time.
 
 
-def _hourly_replay(spark: SparkSession, folder: str, root: str) -> BatchReplay:
+def _hourly_replay(spark: SparkSession, folder: str, root: str, columns: tuple[str, ...] = ("value",)) -> BatchReplay:
     records = tables.reading_records(spark, folder)
-    hours = records.select("value", hour_of(F.col("timestamp")).alias("hour"))
+    hours = records.select(*columns, hour_of(F.col("timestamp")).alias("hour"))
     return BatchReplay(spark, hours, F.col("hour"), root, drop=("hour",))
 
 
@@ -107,6 +113,37 @@ def sensor_alert_stream(spark: SparkSession, folder: str) -> DataFrame:
     return typed_alerts(read_record_files(spark, out)).select(*ALERT_OUTPUT)
 
 
+def sensor_alert_stream_deduplicated(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly alert stream in which every sent reading counts once, however often it arrives."""
+    use_utc(spark)
+    root = work_dir(spark, "alert-stream-dedup")
+    replay = _hourly_replay(spark, folder, root, ("key", "value", "topic", "partition", "offset"))
+    rules = tables.alert_rules(spark, folder).cache()
+    out, checkpoint = f"{root}/alerts", f"{root}/checkpoint"
+
+    def build(records: DataFrame) -> DataStreamWriter:
+        windows = dedup.streaming_deduplicated_averages(records, WATERMARK_DELAY)
+        return record_files_sink(alerts_of_windows(windows, rules), out, checkpoint)
+
+    run_batches(replay, build, replay.batches())
+    return typed_alerts(read_record_files(spark, out)).select(*ALERT_OUTPUT)
+
+
+def sensor_silence_alarm_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """One alarm for each time a sensor misses a whole window, raised while the topic is read."""
+    use_utc(spark)
+    root = work_dir(spark, "silence-alarms")
+    replay = _hourly_replay(spark, folder, root)
+    out, checkpoint = f"{root}/alarms", f"{root}/checkpoint"
+
+    def build(records: DataFrame) -> DataStreamWriter:
+        alarms = sensors.silence_alarms(dec.readings_only(records), WATERMARK_DELAY)
+        return alarms.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint).outputMode("append")
+
+    run_batches(replay, build, replay.batches())
+    return spark.read.schema(sensors.ALARM_DDL).parquet(out)
+
+
 RESTART_AT = "2026-03-03 12:00:00"
 
 
