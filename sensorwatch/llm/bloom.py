@@ -37,18 +37,23 @@ def build(keys: DataFrame, expected: int, max_blocks: int = MAX_BLOCKS) -> np.nd
     return filled
 
 
+def holds(blocks: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which of some 64-bit keys the filter may hold."""
+    keys = keys.view(np.uint64)
+    found = blocks.view(np.uint64)[(keys >> np.uint64(24)).astype(np.int64) & (len(blocks) - 1)]
+    passed = np.ones(keys.shape, bool)
+    for i in range(4):
+        passed &= (found >> (keys >> np.uint64(6 * i) & np.uint64(63)) & np.uint64(1)).astype(bool)
+    return passed
+
+
 def may_contain(spark: SparkSession, key: Column, blocks: np.ndarray) -> Column:
     """Whether the filter may hold a key; false for null."""
     shared = spark.sparkContext.broadcast(blocks)
 
     @F.arrow_udf("boolean")
     def test(keys: pa.Array) -> pa.Array:
-        held = shared.value
-        values = keys.fill_null(0).to_numpy(zero_copy_only=False)
-        found = held[(values.view(np.uint64) >> np.uint64(24)).astype(np.int64) & (len(held) - 1)]
-        passed = np.ones(len(values), bool)
-        for i in range(4):
-            passed &= (found >> (values >> 6 * i & 63) & 1).astype(bool)
+        passed = holds(shared.value, keys.fill_null(0).to_numpy(zero_copy_only=False))
         return pa.array(passed & keys.is_valid().to_numpy(zero_copy_only=False))
 
     return test(key)

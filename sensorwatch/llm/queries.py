@@ -16,6 +16,7 @@ from sensorwatch.llm import (
     contamination,
     language,
     licenses,
+    mixing,
     near_duplicates,
     quality,
     token_counts,
@@ -163,3 +164,9 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast("long").alias("refers_to"),
     )
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources by weight takes."""
+    mixed = mixing.mix_documents(spark, _documents(spark, folder), work_dir(spark, "source-mix"))
+    return mixed.select("doc_id", "size", "source_size", "target", "taken", "copies")
