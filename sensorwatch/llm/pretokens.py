@@ -20,6 +20,7 @@ _CHUNK = re.compile(f" ?[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[
 chunks: Callable[[str], list[str]] = _CHUNK.findall
 
 MAX_CACHED = 600_000
+MAX_CACHED_CHARS = 16_000_000
 _AT_ONCE = 10_000
 _TEXTS_AT_ONCE = 500
 
@@ -33,24 +34,27 @@ def lots(texts: pa.Array) -> Iterator[list[str]]:
 class PerDistinct:
     """A function of one string, worked out once for each distinct string while it is cached.
 
-    ``many`` maps a list of strings to their results. When ``MAX_CACHED`` strings are known, they
-    become the older half of the cache; those that are used again move back to the newer half,
-    and the rest go when that is full in turn. This bounds a worker's memory on any input.
+    ``many`` maps a list of strings to their results. When ``MAX_CACHED`` strings or
+    ``MAX_CACHED_CHARS`` characters are known, they become the older half of the cache; those that
+    are used again move back to the newer half, and the rest go when that is full in turn. So the
+    cache holds no more than twice that and the strings of the texts at hand.
     """
 
     def __init__(self, many: Callable[[list[str]], Iterable]):
         self._many = many
         self.known: dict[str, object] = {}
         self._older: dict[str, object] = {}
+        self._chars = 0
 
     def learn(self, strings: Iterable[Iterable[str]]) -> dict[str, object]:
         """The results by string; they cover all given strings."""
-        if len(self.known) > MAX_CACHED:
-            self.known, self._older = {}, self.known
+        if len(self.known) > MAX_CACHED or self._chars > MAX_CACHED_CHARS:
+            self.known, self._older, self._chars = {}, self.known, 0
         wanted = set().union(*strings).difference(self.known)
         again = wanted.intersection(self._older)
         self.known.update([(s, self._older.pop(s)) for s in again])
         new = list(wanted - again)
+        self._chars += sum(map(len, wanted))
         for i in range(0, len(new), _AT_ONCE):
             part = new[i : i + _AT_ONCE]
             self.known.update(zip(part, self._many(part), strict=True))
@@ -58,4 +62,4 @@ class PerDistinct:
 
     def forget(self) -> None:
         """Empty the cache. Workers outlive their tasks and would hold its memory in later stages."""
-        self.known, self._older = {}, {}
+        self.known, self._older, self._chars = {}, {}, 0
