@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.llm.text import alphanumeric_words, positions
+from sensorwatch.llm.text import alphanumeric_words, positions, without_documents
 
 WINDOW_WORDS = 13
 MAX_BROADCAST_WINDOWS = 2_000_000
@@ -29,8 +29,8 @@ def _window_hashes(length: int) -> Column:
     )
 
 
-def _hashed_words(rows: DataFrame, key: str) -> DataFrame:
-    words = rows.select(key, alphanumeric_words(F.col("text")).alias("words"))
+def _hashed_words(rows: DataFrame, *key: str | Column) -> DataFrame:
+    words = rows.select(*key, alphanumeric_words(F.col("text")).alias("words"))
     return words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
 
 
@@ -55,12 +55,12 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
 
 
 def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """For each document (doc_id, text): n_words; spans, the (start, length) of every window of
+    """For each document (doc_id, text): text_hash, the ``xxhash64`` of its text; n_words; spans, the (start, length) of every window of
     an item (item_id, text) in it, words counted from 1; n_hit, the words inside any span; items,
     the sorted ids of the items found; and contaminated.
 
-    Null and empty texts have no words and are clean. Rows equal in doc_id and number of words
-    are judged as one document. Without items every document is clean. Other columns are not read.
+    Null and empty texts have no words and are clean. Rows equal in doc_id and text are
+    judged as one document. Without items every document is clean. Other columns are not read.
     """
     windows = item_windows(items, window_words).cache()
     lengths = {window_words} | {r[0] for r in windows.select(F.size("window")).distinct().collect()}
@@ -69,9 +69,9 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WI
     # The first entry of each document matches nothing and carries the document itself along.
     document = F.array(F.struct(F.lit(0).alias("length"), F.lit(0).alias("start"), F.lit(None).cast("long").alias("hash")))
     looked_up = (
-        _hashed_words(docs, "doc_id")
-        .select("doc_id", "words", F.concat(document, *[_window_hashes(n) for n in sorted(lengths)]).alias("entries"))
-        .select("doc_id", "words", F.size("words").cast("long").alias("n_words"), F.inline_outer("entries"))
+        _hashed_words(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
+        .select("doc_id", "text_hash", "words", F.concat(document, *[_window_hashes(n) for n in sorted(lengths)]).alias("entries"))
+        .select("doc_id", "text_hash", "words", F.size("words").cast("long").alias("n_words"), F.inline_outer("entries"))
     )
     found = looked_up.join(windows, "hash", "left").where(
         (F.col("start") == 0) | (F.slice("words", F.greatest("start", F.lit(1)), F.col("length")) == F.col("window"))
@@ -86,7 +86,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WI
         ),
     )
     return (
-        found.groupBy("doc_id", "n_words")
+        found.groupBy("doc_id", "text_hash", "n_words")
         .agg(F.array_sort(F.collect_set(span)).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"))
         .withColumn("n_hit", covered["n"])
         .withColumn("contaminated", (F.col("n_hit") > 0) & (ONE_WORD_IN * F.col("n_hit") >= F.col("n_words")))
@@ -95,7 +95,4 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WI
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """``docs`` without its contaminated documents, all columns kept."""
-    bad = find_contamination(docs, items, window_words).where("contaminated").select(
-        F.col("doc_id").alias("contaminated_id")
-    )
-    return docs.join(bad, docs["doc_id"].eqNullSafe(bad["contaminated_id"]), "left_anti")
+    return without_documents(docs, find_contamination(docs, items, window_words).where("contaminated"))

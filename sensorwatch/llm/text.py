@@ -46,3 +46,13 @@ def unused_name(df: DataFrame, wanted: str) -> str:
     while wanted.lower() in taken:
         wanted += "_"
     return wanted
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose doc_id and text are those of ``unwanted`` (doc_id, text_hash).
+
+    Other texts with the same id, or without one, stay.
+    """
+    unwanted = unwanted.select(F.col("doc_id").alias("unwanted_id"), F.col("text_hash").alias("unwanted_hash"))
+    same = docs["doc_id"].eqNullSafe(unwanted["unwanted_id"]) & (F.xxhash64(docs["text"]) == unwanted["unwanted_hash"])
+    return docs.join(unwanted, same, "left_anti")
