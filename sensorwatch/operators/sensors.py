@@ -108,3 +108,70 @@ def decisive_sensors(readings: DataFrame, rules: DataFrame, routes: Mapping[int,
     return windows.join(routed, decisive).select(
         "window_start", "window_end", "rule_id", "code", "sensor_id", "t_avg", "h_avg", "t_avg_without", "h_avg_without"
     )
+
+
+def flooding_sensors(readings: DataFrame, arrived: str, share: int = 10) -> DataFrame:
+    """hour_start, sensor_id, n and n_hour of each sensor that sent more than one in ``share`` of an
+    hour's records, by the time ``arrived``.
+
+    A first pass keeps a bounded number of counters per hour, however many sensors there are. They
+    name every sensor that may have sent so much, and few others; only these are then counted.
+    """
+    hour = F.date_trunc("hour", arrived).alias("hour_start")
+    sent = readings.select(hour, "sensor_id")
+    # At most ``share`` sensors can reach the limit; the counters err by far less than one of them.
+    often = F.expr(f"approx_top_k(sensor_id, {2 * share}, {1_000 * share})")
+    hours = sent.groupBy("hour_start").agg(often.alias("often"), F.count("*").alias("n_hour"))
+    candidates = hours.select("hour_start", "n_hour", F.explode(F.transform("often", lambda x: x["item"])).alias("sensor_id"))
+    # A few rows per hour.
+    counted = sent.join(F.broadcast(candidates), ["hour_start", "sensor_id"]).groupBy("hour_start", "sensor_id", "n_hour")
+    return counted.agg(F.count("*").alias("n")).where(F.col("n") * share > F.col("n_hour")).select(
+        "hour_start", "sensor_id", "n", "n_hour"
+    )
+
+
+def with_local_median(readings: DataFrame, around_seconds: int = 1_800) -> DataFrame:
+    """``readings`` (sensor_id, timestamp, temperature and others) with the exact median of the
+    sensor's temperatures around each of them and their number, as ``median`` and ``n_near``.
+
+    Needs times and finite temperatures. Both ends of the frame belong to it. Medians are decimals,
+    of temperatures as they are written.
+
+    A sensor's readings are cut into stretches of time that overlap by the frame, so that one that
+    sends very many is spread over tasks.
+    """
+    frame, stretch = F.lit(around_seconds * _US), F.lit(4 * around_seconds * _US)
+    us = F.unix_micros("timestamp")
+    part = lambda t: F.floor(t / stretch)
+    cut = readings.select(
+        "*", us.alias("us"), part(us).alias("own"), F.explode(F.array_distinct(F.array(part(us - frame), part(us), part(us + frame)))).alias("part")
+    )
+    near = Window.partitionBy("sensor_id", "part").orderBy("us").rangeBetween(-around_seconds * _US, around_seconds * _US)
+    values = F.array_sort(F.collect_list(F.col("temperature").cast("decimal(30,12)")).over(near))
+    n = F.size("values")
+    middle = (F.get("values", F.floor((n - 1) / 2).cast("int")) + F.get("values", F.floor(n / 2).cast("int"))) / 2
+    return (
+        cut.withColumn("values", values)
+        .where("own = part")
+        .select(*readings.columns, middle.alias("median"), n.cast("long").alias("n_near"))
+    )
+
+
+def glitches(readings: DataFrame, tolerated: int = 10, least_near: int = 3) -> DataFrame:
+    """``readings`` with ``t_median``, ``n`` and ``is_glitch``: whether the temperature lies further
+    than ``tolerated`` from the sensor's median over the half hours before and after.
+
+    Readings without a time or a finite temperature are never glitches and have no median.
+    """
+    # Beyond this a temperature has no decimal form here; such values are cut to it, which keeps their order.
+    usable = F.col("timestamp").isNotNull() & (F.abs(F.nanvl("temperature", F.lit(float("inf")))) < float("inf"))
+    bounded = F.greatest(F.lit(-1e17), F.least(F.lit(1e17), "temperature"))
+    kept = readings.withColumn("written", F.col("temperature"))
+    judged = with_local_median(kept.where(usable).withColumn("temperature", bounded))
+    far = F.abs(F.col("temperature").cast("decimal(30,12)") - F.col("median")) > tolerated
+    found = judged.select(
+        *[F.col("written").alias(c) if c == "temperature" else F.col(c) for c in readings.columns],
+        F.col("median").cast("double").alias("t_median"), F.col("n_near").alias("n"), ((F.col("n_near") >= least_near) & far).alias("is_glitch"),
+    )
+    others = readings.where(~F.coalesce(usable, F.lit(False))).withColumn("is_glitch", F.lit(False))
+    return found.unionByName(others, allowMissingColumns=True)

@@ -156,6 +156,9 @@ def sensor_silences(spark: SparkSession, folder: str) -> DataFrame:
     return sensors.silences(dec.readings_only(tables.reading_records(spark, folder)))
 
 
+_JUDGED = (
+    "sensor_id INT, timestamp TIMESTAMP, temperature DOUBLE, humidity DOUBLE, t_median DOUBLE, n BIGINT, is_glitch BOOLEAN"
+)
 _ARCHIVED = (
     "topic STRING, partition INT, offset BIGINT, sensor_id INT, timestamp TIMESTAMP, temperature DOUBLE,"
     " humidity DOUBLE, reading_date DATE"
@@ -187,3 +190,23 @@ def readings_archive(spark: SparkSession, folder: str, out: str | None = None) -
     _add_missing(spark, by_day, f"{out}/readings", "reading_date")
     _add_missing(spark, dedup.first_decoded(decoded.where("timestamp is null"), ("key", "value")), f"{out}/rejects")
     return spark.read.schema(_ARCHIVED).parquet(f"{out}/readings")
+
+
+def flooding_sensors(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors that sent more than a tenth of an hour's records and so weigh heavily in its averages."""
+    use_utc(spark)
+    records = tables.reading_records(spark, folder).select("value", F.col("timestamp").alias("arrived"))
+    return sensors.flooding_sensors(dec.decode_readings(records, keep=("arrived",)), "arrived")
+
+
+def sensor_glitches(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Faulty temperatures in the archive, with the level of the sensor around them.
+
+    Below ``out``, ``is_glitch=false`` holds the archive without them and without repeated rows.
+    """
+    use_utc(spark)
+    out = out or work_dir(spark, "archive-glitches")
+    once = dedup.distinct_archive_rows(tables.sensor_readings(spark, folder)).drop("copies")
+    sensors.glitches(once).write.partitionBy("is_glitch").parquet(out)
+    found = spark.read.schema(_JUDGED).parquet(out).where("is_glitch")
+    return found.select("sensor_id", "timestamp", "temperature", "humidity", "t_median", "n")

@@ -4,6 +4,8 @@ continuous publisher of readings and the continuous alert listener."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -14,7 +16,7 @@ from sensorwatch.operators.publish import reading_records_out
 from sensorwatch.plans.alerts import ALERT_OUTPUT
 from sensorwatch.plans.readings import events_as_readings
 from sensorwatch.schemas import ARCHIVE_SCHEMA, RECORD_SCHEMA, WATERMARK_DELAY
-from sensorwatch.session import conf_override, use_utc, work_dir
+from sensorwatch.session import HadoopFs, conf_override, use_utc, work_dir
 from sensorwatch.sources import tables
 from sensorwatch.sources.tables import table_path
 from sensorwatch.sources.rules import default_rules
@@ -141,3 +143,34 @@ def alert_feed_stream_read(spark: SparkSession, folder: str, state: str | None =
     )
     run_available(writer, spark)
     return spark.read.parquet(out)
+
+
+SESSION_DDL = "sensor_id INT, session_start TIMESTAMP, session_end TIMESTAMP, n_readings BIGINT"
+
+
+def sensor_activity_sessions(spark: SparkSession, folder: str, state: str | None = None, gap_seconds: int = 60) -> DataFrame:
+    """When each sensor was reporting: stretches without a gap longer than ``gap_seconds``.
+
+    The archive is read as a stream and no reading is ever late: one that lands between two sessions
+    joins them, however old it is. So all sessions stay in the stream's state, and the log is written
+    anew after each micro-batch. ``state`` holds the log and the checkpoint; a later run with the same
+    folder reads only what has been added since. By default each run starts anew.
+    """
+    use_utc(spark)
+    root = state or work_dir(spark, "activity-sessions")
+    readings = table_stream(spark, folder, "sensor_readings", ARCHIVE_SCHEMA).where("timestamp is not null")
+    sessions = (
+        readings.groupBy("sensor_id", F.session_window("timestamp", f"{gap_seconds} seconds").alias("session"))
+        .agg(F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"), F.count("*").alias("n_readings"))
+        .drop("session")
+    )
+
+    def write_log(log: DataFrame, batch: int) -> None:
+        # A batch that is repeated after a failure writes another log, equal to its first if that is whole.
+        log.write.parquet(f"{root}/log/{batch:09d}-{uuid.uuid4().hex[:8]}")
+
+    writer = sessions.writeStream.outputMode("complete").option("checkpointLocation", f"{root}/checkpoint").foreachBatch(write_log)
+    run_available(writer, spark, max(STATE_PARTITIONS, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    files = HadoopFs(spark, root)
+    whole = [log for log in files.children(f"{root}/log") if files.exists(f"{root}/log/{log}/_SUCCESS")]
+    return spark.read.schema(SESSION_DDL).parquet(f"{root}/log/{max(whole)}")
