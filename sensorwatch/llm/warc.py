@@ -33,7 +33,7 @@ _READ = "record_id string, record_type string, refers_to string, payload_bytes b
 
 def sha1_base32(payload) -> F.Column:
     """The SHA-1 of a column in upper-case base32: 20 bytes are 32 digits of 5 bits."""
-    digits = "".join(map(chr, [*range(65, 91), *range(50, 56)]))
+    digits = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     hexes = F.sha1(payload)
     groups = [F.conv(F.substring(hexes, 1 + 5 * i, 5), 16, 10).cast("int") for i in range(8)]
     return F.concat(
