@@ -6,6 +6,10 @@ template whose offset (place in the document minus place in the template) is equ
 diagonal; an insertion or a deletion moves the following hits to a neighbouring diagonal. Votes are
 counted per diagonal and neighbouring diagonals are merged into spans. A span is accepted if the
 document's words there, read in order, repeat enough of the template: each place counts once.
+
+Related licenses share most of their notice. So a span must also repeat the runs that tell its
+template from each template that is much the same, and of notices that begin at one word the one
+that explains most of the text counts.
 """
 
 from __future__ import annotations
@@ -22,20 +26,39 @@ from sensorwatch.llm.word_hashes import ALPHANUMERIC, mix, word_hashes
 #: Words that must stand consecutively, and the label that they give.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} Public License as"
+    " published by the Free Software Foundation"
+)
+_APACHE_NOTICE = (
+    "Licensed under the Apache License, Version {} (the License); you may not use this file except in compliance with"
+    " the License"
+)
+_CREATIVE_COMMONS = "This work is licensed under a Creative Commons Attribution"
+#: What may follow "Attribution" in the name of a Creative Commons license.
+_CREATIVE_COMMONS_TERMS = {
+    "cc-by": [""],
+    "cc-by-sa": ["ShareAlike", "Share Alike"],
+    "cc-by-nd": ["NoDerivatives", "No Derivatives", "NoDerivs"],
+    "cc-by-nc": ["NonCommercial", "Non Commercial"],
+    "cc-by-nc-sa": ["NonCommercial ShareAlike", "Non Commercial Share Alike"],
+    "cc-by-nc-nd": ["NonCommercial NoDerivatives", "Non Commercial No Derivatives", "NonCommercial NoDerivs"],
+}
 #: Opening sentences of public license notices, and the label that they give.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
     " documentation files (the Software), to deal in the Software without restriction": "mit-text",
-    "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance"
-    " with the License": "apache-2.0-notice",
-    "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-    " Public License as published by the Free Software Foundation": "gpl-notice",
+    _APACHE_NOTICE.format("2.0"): "apache-2.0-notice",
+    _APACHE_NOTICE.format("1.1"): "apache-1.1-notice",
+    _GNU_NOTICE.format("GNU General"): "gpl-notice",
+    _GNU_NOTICE.format("GNU Affero General"): "agpl-notice",
+    _GNU_NOTICE.format("GNU Lesser General"): "lgpl-notice",
     "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
     " the following conditions are met": "bsd-text",
     "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
     " granted, provided that the above copyright notice and this permission notice appear in all copies": "isc-text",
     "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0": "mpl-2.0-notice",
-    "This work is licensed under a Creative Commons Attribution": "cc-by",
+    **{f"{_CREATIVE_COMMONS} {name}": label for label, names in _CREATIVE_COMMONS_TERMS.items() for name in names},
 }
 RUN_WORDS = 2
 MAX_SHIFT = 3
@@ -87,24 +110,44 @@ def verify(lines: list[dict]) -> tuple[int, int]:
     return n, -start
 
 
-def _verified(lines: Column) -> Column:
+def _verified(lines: Column, template: Column, telling: dict[int, set[int]]) -> Column:
+    """The result of :func:`verify` for each span; null if most telling places are missing."""
+
+    def check_one(span: list[dict] | None, number: int | None) -> dict | None:
+        if not span:
+            return None
+        needed = telling.get(number, set())
+        told = needed.intersection(place for line in span for place in line["places"])
+        return dict(zip(("n", "start"), verify(span))) if not needed or 2 * len(told) > len(needed) else None
+
     @F.arrow_udf("struct<n: int, start: int>")
-    def check(spans: pa.Array) -> pa.Array:
-        found = [dict(zip(("n", "start"), verify(span))) if span else None for span in spans.to_pylist()]
-        return pa.array(found, pa.struct([("n", pa.int32()), ("start", pa.int32())]))
+    def check(spans: pa.Array, templates: pa.Array) -> pa.Array:
+        found = map(check_one, spans.to_pylist(), templates.to_pylist())
+        return pa.array(list(found), pa.struct([("n", pa.int32()), ("start", pa.int32())]))
+
+    return check(lines, template)
 
-    return check(lines)
 
+def template_runs(texts: list[str]) -> list[list[int]]:
+    """The hashes of each template's runs of words, in order."""
+    runs = [_runs(next(word_hashes(pa.array([text]), ALPHANUMERIC))).tolist() for text in texts]
+    if not all(runs):
+        raise ValueError(f"a template needs {RUN_WORDS} words: {texts[runs.index([])]!r}")
+    return runs
 
-def template_runs(spark: SparkSession, phrases: dict[str, str], notices: dict[str, str]) -> DataFrame:
-    """run, and the places where templates have it: template, label, exact, n_runs, place."""
-    rows = []
-    for number, (text, label) in enumerate([*phrases.items(), *notices.items()]):
-        hashes = _runs(next(word_hashes(pa.array([text]), ALPHANUMERIC)))
-        if not len(hashes):
-            raise ValueError(f"a template needs {RUN_WORDS} words: {text!r}")
-        rows += [(int(h), number, label, text in phrases, len(hashes), i) for i, h in enumerate(hashes)]
-    return spark.createDataFrame(rows, "run long, template int, label string, exact boolean, n_runs int, place int")
+
+def telling_places(runs: list[list[int]], labels: list[str]) -> dict[int, set[int]]:
+    """For each template, the places that a related template of another label lacks.
+
+    Templates are related if the text of one would pass for the other by its share of runs alone.
+    """
+    telling: dict[int, set[int]] = {}
+    for number, own in enumerate(runs):
+        for other, label in zip(runs, labels):
+            lacking = {i for i, run in enumerate(own) if run not in other}
+            if label != labels[number] and len(lacking) <= (1 - MIN_SHARE) * len(own):
+                telling.setdefault(number, set()).update(lacking)
+    return telling
 
 
 def scan_licenses(
@@ -114,15 +157,24 @@ def scan_licenses(
     start, share) sorted by start, words counted from 0.
 
     ``phrases`` must occur word by word; of ``notices``, ``MIN_SHARE`` of the runs must be found
-    in order, on diagonals at most ``MAX_SHIFT`` apart. Texts that are null or have no words have no spans.
+    in order, on diagonals at most ``MAX_SHIFT`` apart, and most of those that tell it from related
+    notices. Of notices that begin at the same word, the one with most runs found counts. Texts that are null or have no words have no spans.
     Rows equal in doc_id and number of words count as one document. The templates are broadcast:
     they are arguments, not data.
     """
+    texts, labels = [*phrases, *notices], [*phrases.values(), *notices.values()]
+    of_templates = template_runs(texts)
+    rows = [
+        (run, number, labels[number], number < len(phrases), len(own), place)
+        for number, own in enumerate(of_templates)
+        for place, run in enumerate(own)
+    ]
+    templates = spark.createDataFrame(rows, "run long, template int, label string, exact boolean, n_runs int, place int")
     runs = docs.select("doc_id", _run_hashes(F.col("text")).alias("runs"))
     # The first entry of each document, its number of words, joins nothing and carries it along.
     entries = runs.select("doc_id", F.get("runs", F.lit(0)).alias("n_words"), F.posexplode_outer("runs").alias("pos", "entry"))
     entries = entries.select("doc_id", "n_words", "pos", F.when(F.col("pos") > 0, F.col("entry")).alias("run"))
-    hits = entries.join(F.broadcast(template_runs(spark, phrases, notices)), "run", "left").where("pos = 0 or template is not null")
+    hits = entries.join(F.broadcast(templates), "run", "left").where("pos = 0 or template is not null")
     hits = hits.withColumn("diagonal", F.col("pos") - 1 - F.col("place"))
 
     key = ["doc_id", "n_words", "template", "label", "exact", "n_runs"]
@@ -139,10 +191,21 @@ def scan_licenses(
     )
     n_places = F.size(F.array_distinct(F.flatten("lines.places")))
     enough = F.col("template").isNotNull() & (n_places / F.col("n_runs") >= MIN_SHARE)
-    checked = merged.withColumn("verified", _verified(F.when(enough & ~F.col("exact"), F.col("lines")))).select(
+    verified = _verified(F.when(enough & ~F.col("exact"), F.col("lines")), F.col("template"), telling_places(of_templates, labels))
+    checked = merged.withColumn("verified", verified).select(
         *key,
         F.when(F.col("exact"), F.col("start")).otherwise(F.col("verified.start")).alias("start"),
         F.when(F.col("exact"), F.lit(1.0)).otherwise(F.col("verified.n") / F.col("n_runs")).alias("share"),
     )
-    accepted = F.when(F.col("share") >= MIN_SHARE, F.struct("start", "label", "exact", "share"))
-    return checked.groupBy("doc_id", "n_words").agg(F.array_sort(F.collect_list(accepted)).alias("spans"))
+    # Notices that begin at one word follow each other, the one with most runs found last.
+    accepted = F.when(
+        F.col("share") >= MIN_SHARE,
+        F.struct("start", (~F.col("exact")).alias("notice"), (F.col("share") * F.col("n_runs")).alias("n"), "label", "exact", "share"),
+    )
+    spans = F.array_sort(F.collect_list(accepted))
+    found = checked.groupBy("doc_id", "n_words").agg(spans.alias("spans"))
+    start_after = lambda i: F.get("spans", i + 1)["start"]
+    best = F.filter("spans", lambda s, i: s["exact"] | ~F.coalesce(start_after(i) == s["start"], F.lit(False)))
+    return found.select(
+        "doc_id", "n_words", F.transform(best, lambda s: F.struct(s["start"].alias("start"), s["label"].alias("label"), s["exact"].alias("exact"), s["share"].alias("share"))).alias("spans")
+    )

@@ -147,6 +147,33 @@ def test_repeated_and_shuffled_words_are_no_license(spark):
     assert spans == {0: [], 1: [], 2: [("mit-text", 6)], 3: [("mit-text", 0)]}
 
 
+def test_related_licenses_keep_their_own_labels(spark):
+    # Made-up notices; the last ones belong to licenses that have no template.
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free Software Foundation"
+    apache = "Licensed under the Apache License, Version {} (the \"License\"); you may not use this file except in compliance with the License."
+    commons = "x This work is licensed under a Creative Commons {} License."
+    expected = {
+        gnu.format("program", "General"): {"gpl-notice"},
+        gnu.format("program", "Affero General"): {"agpl-notice"},
+        gnu.format("library", "Lesser General"): {"lgpl-notice"},
+        apache.format("2.0"): {"apache-2.0-notice"},
+        apache.format("1.1"): {"apache-1.1-notice"},
+        commons.format("Attribution 4.0 International"): {"cc-by"},
+        commons.format("Attribution-ShareAlike 4.0"): {"cc-by-sa"},
+        commons.format("Attribution-NonCommercial 4.0"): {"cc-by-nc"},
+        commons.format("Attribution-NoDerivs 3.0"): {"cc-by-nd"},
+        commons.format("Attribution-Non-Commercial-Share Alike"): {"cc-by-nc-sa"},
+        commons.format("Attribution-NonCommercial-NoDerivatives 4.0"): {"cc-by-nc-nd"},
+        commons.format("Attribution") + " " + apache.format("2.0"): {"cc-by", "apache-2.0-notice"},
+        gnu.format("program", "Library Special"): set(),
+        apache.format("1.0"): set(),
+    }
+    docs = spark.createDataFrame(list(enumerate(expected)), "doc_id long, text string")
+    found = by_id(licenses.scan_licenses(spark, docs))
+    labels = [{s.label for s in found[i].spans if not s.exact} for i in range(len(expected))]
+    assert dict(zip(expected, labels)) == expected
+
+
 def test_near_duplicates(spark, docs, no_docs, tmp_path):
     sets, texts = {}, made_up_texts()
     for i, text in enumerate(texts):
