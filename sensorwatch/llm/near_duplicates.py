@@ -7,7 +7,7 @@ bitmap of parities: samples that two sets share cancel out, so the population co
 two bitmaps gives the number of samples that differ, most precisely where similarity is high.
 
 Comparing all members of a bucket would grow with the square of its size, so it is done in two
-steps. First each member is compared with the bucket's smallest id. The links found are closed
+steps. First each member is compared with the bucket's smallest id, by bitmap as well. The links found are closed
 into components, which turns a large group of near copies into one or a few. Then only members
 that lie outside the bucket's main component are compared with the others, block by block within
 tasks, by bitmap. Every link counts only after both whole sets are compared.
@@ -37,7 +37,7 @@ _COLUMNS = 4096
 class NearDuplicates:
     """shingle_words: words in a shingle. percent: similarity of a link, 100 * intersection /
     union. bands, rows: MinHash bands and the values in each; a pair at 80 percent misses all 40
-    bands of 6 about 5 times in a million. block: members compared with each other at a time."""
+    bands of 6 about 5 times in a million; band values have 64 bits, so unrelated sets don't meet. block: members compared with each other at a time."""
 
     shingle_words: int = 5
     percent: int = 80
@@ -65,7 +65,8 @@ def _sketch(shingles: np.ndarray) -> tuple[int, bytes]:
     return len(samples), np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
 
 
-_SIGNATURE = "n_shingles: long, set_a: long, set_b: long, bands: array<int>, n_samples: int, sketch: binary"
+_SKETCH = ("n_shingles", "n_samples", "sketch")
+_SIGNATURE = "n_shingles: long, set_a: long, set_b: long, bands: array<long>, n_samples: int, sketch: binary"
 
 
 def signature(text: Column, settings: NearDuplicates) -> Column:
@@ -87,13 +88,13 @@ def signature(text: Column, settings: NearDuplicates) -> Column:
             "n_shingles": len(shingles),
             "set_a": int(shingles.sum(dtype=np.uint64).view(np.int64)),
             "set_b": int(np.bitwise_xor.reduce(mix(shingles)).view(np.int64)),
-            "bands": bands.astype(np.uint32).view(np.int32),
+            "bands": bands.view(np.int64),
             "n_samples": samples,
             "sketch": sketch,
         }
 
     kind = pa.struct(
-        [("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int32())), ("n_samples", pa.int32()), ("sketch", pa.binary())]
+        [("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("n_samples", pa.int32()), ("sketch", pa.binary())]
     )
 
     @F.arrow_udf(_SIGNATURE.replace(": ", ":").join(["struct<", ">"]))
@@ -116,26 +117,44 @@ def _shingles(text: Column, words: int) -> Column:
 
 
 def similar_by_sketch(one: dict[str, np.ndarray], other: dict[str, np.ndarray], least: float) -> np.ndarray:
-    """Which pairs of two blocks may have a similarity of ``least``, by size and odd sketch.
+    """Which pairs may have a similarity of ``least``, by size and odd sketch.
 
+    The arrays of both sides are broadcast against each other: those of equal shape are compared
+    row by row, a column and a row give all pairs of two blocks.
     Errs towards passing a pair, by four and a half standard deviations of the estimate: it drops about
     3 in a million pairs that are just similar enough, no more than the bands miss.
     """
-    size, size2 = one["n_shingles"][:, None], other["n_shingles"][None]
-    differ = np.bitwise_count(one["sketch"][:, None] ^ other["sketch"][None]).sum(2, dtype=np.int64)
+    size, size2, samples = one["n_shingles"], other["n_shingles"], one["n_samples"] + other["n_samples"]
+    differ = np.bitwise_count(one["sketch"] ^ other["sketch"]).sum(-1, dtype=np.int64)
     even = np.maximum(1 - 2 * differ / SKETCH_BITS, 1e-3)
     apart = -SKETCH_BITS / 2 * np.log(even)
-    shared = (one["n_samples"][:, None] + other["n_samples"][None] - apart) / 2
+    shared = (samples - apart) / 2
     union = (size + size2) / (1 + least)
     # Bins that the union fills, as expected from its size and corrected by what both sets fill.
     expected = lambda n: BINS * -np.expm1(n * np.log1p(-1 / BINS))
-    filled = expected(union) * (one["n_samples"][:, None] + other["n_samples"][None]) / (expected(size) + expected(size2))
+    filled = expected(union) * samples / (expected(size) + expected(size2))
     sampling = least * (1 - least) * filled * (1 - filled / np.maximum(union, filled) + 1 / BINS)
     folding = np.maximum(SKETCH_BITS / 4 * (1 - even**2) - apart * even**2, 0) / (2 * even) ** 2
     noise = np.sqrt(sampling + folding)
     return (np.minimum(size, size2) >= least * np.maximum(size, size2)) & (shared + 4.5 * noise + 0.25 >= least * filled)
 
 
+def _sketches(values: pa.StructArray) -> dict[str, np.ndarray]:
+    """The fields that :func:`similar_by_sketch` compares, one row for each set."""
+    found = {k: values.field(k).to_numpy(zero_copy_only=False) for k in ("n_shingles", "n_samples")}
+    return found | {"sketch": np.frombuffer(b"".join(values.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)}
+
+
+def _may_link(one: Column, other: Column, percent: int) -> Column:
+    """Whether two sets, each a struct of its size and sketch, may be similar enough."""
+
+    @F.arrow_udf("boolean")
+    def test(left: pa.Array, right: pa.Array) -> pa.Array:
+        return pa.array(similar_by_sketch(_sketches(left), _sketches(right), percent / 100))
+
+    return test(one, other)
+
+
 def _compare_blocks(settings: NearDuplicates) -> Column:
     """Pairs (a, b) of different components within a block of members that look similar.
 
@@ -147,11 +166,11 @@ def _compare_blocks(settings: NearDuplicates) -> Column:
         out = []
         for band, rows in zip(bands.to_pylist(), members):
             values = rows.values
-            column = {k: values.field(k).to_numpy(zero_copy_only=False) for k in ("id", "component", "n_shingles", "n_samples", "outside")}
-            column["sketch"] = np.frombuffer(b"".join(values.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+            column = {k: values.field(k).to_numpy(zero_copy_only=False) for k in ("id", "component", "outside")} | _sketches(values)
             column["bands"] = values.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(-1, settings.bands)
             outside, inside = ({k: v[chosen] for k, v in column.items()} for chosen in (column["outside"], ~column["outside"]))
-            i, j = np.nonzero(similar_by_sketch(outside, inside, settings.percent / 100) & (outside["component"][:, None] != inside["component"][None]))
+            across, down = ({k: np.expand_dims(v[k], axis) for k in _SKETCH} for v, axis in ((outside, 1), (inside, 0)))
+            i, j = np.nonzero(similar_by_sketch(across, down, settings.percent / 100) & (outside["component"][:, None] != inside["component"][None]))
             first = (outside["bands"][i] == inside["bands"][j]).argmax(1) == band
             out.append([{"a": int(a), "b": int(b)} for a, b in zip(outside["id"][i[first]], inside["id"][j[first]])])
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
@@ -185,6 +204,12 @@ class _Run:
         union = F.size("set_a") + F.size("set_b") - shared
         return self.store(both.where(100 * shared >= self.settings.percent * union).select("a", "b"), f"{name}-links")
 
+    def sifted(self, pairs: DataFrame, firsts: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sketches look similar enough."""
+        side = lambda name: firsts.select(F.col("doc_id").alias(name), F.struct(*_SKETCH).alias(f"sketch_{name}"))
+        both = pairs.join(side("a"), "a").join(side("b"), "b")
+        return both.where(_may_link(F.col("sketch_a"), F.col("sketch_b"), self.settings.percent)).select("a", "b")
+
     def components(self) -> DataFrame:
         """doc_id, n_shingles and component_id of every document."""
         found = self.docs.select("doc_id", signature(F.col("text"), self.settings).alias("s"))
@@ -199,7 +224,8 @@ class _Run:
         buckets = members.groupBy("band", "value").agg(F.min("id").alias("least"), F.count("*").alias("n")).where("n > 1")
         buckets = self.store(buckets, "buckets")
         shared = self.store(members.join(buckets, ["band", "value"]), "shared")
-        near = self.links(shared.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")), "near")
+        first_pairs = shared.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b")).distinct()
+        near = self.links(self.sifted(first_pairs, firsts), "near")
         parts = connected_components(self.spark, near, f"{self.folder}/near-components")
         rest = self.links(self.remaining_pairs(shared, firsts, parts), "rest")
         if not rest.isEmpty():
