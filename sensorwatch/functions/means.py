@@ -72,7 +72,7 @@ def merge_frames(prefix: str, frames: list[WindowSpec], to: str) -> list[Column]
     ]
 
 
-def _divide_once(total: Column, cnt: Column) -> Column:
+def divide_once(total: Column, cnt: Column) -> Column:
     """A decimal total over a count, rounded only when the quotient becomes a double.
 
     Spark keeps few decimals in the quotient of a large decimal. So the whole part is taken off
@@ -98,7 +98,7 @@ def finish_mean(prefix: str, scale: int = DEFAULT_SCALE) -> Column:
         .when(F.col(f"{prefix}_nan"), F.lit(float("nan")))
         .when(rest.isNotNull(), with_huge)
         .when(fine.isNull() & (F.abs(units) < _EXACT_DOUBLE), quick)
-        .otherwise(_divide_once(total.cast("decimal(37,18)"), cnt))
+        .otherwise(divide_once(total.cast("decimal(37,18)"), cnt))
     )
 
 

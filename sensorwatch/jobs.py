@@ -27,7 +27,8 @@ _NAMES = (
     "stream_late_data_counts", "typed_readings_alert_stream", "events_stream_alerts", "events_late_data",
     "readings_publish_stream", "alert_feed_stream_read", "sensor_alert_backfill_rules_in_force",
     "sensor_alert_stream_deduplicated", "sensor_silence_alarm_stream", "customer_rule_digest",
-    "flooding_sensors", "sensor_glitches", "sensor_activity_sessions",
+    "flooding_sensors", "sensor_glitches", "sensor_activity_sessions", "sensor_drift", "sensor_period_quantiles",
+    "alert_threshold_sweep", "alert_delay_audit",
 )
 
 

@@ -152,3 +152,9 @@ def alert_decisive_sensors(spark: SparkSession, folder: str) -> DataFrame:
     """The backfill's alerts traced to the sensors without which they would not have been raised."""
     use_utc(spark)
     return sensors.decisive_sensors(dec.readings_only(tables.reading_records(spark, folder)), _rules(spark, folder))
+
+
+def alert_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """How many alerts and incidents each candidate threshold would have raised on past readings."""
+    use_utc(spark)
+    return audit.sweep_thresholds(win.window_averages(dec.readings_only(tables.reading_records(spark, folder))))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sensorwatch.operators import decode as dec
-from sensorwatch.operators import dedup, sensors
+from sensorwatch.operators import dedup, levels, sensors
 from sensorwatch.operators import windows as win
 from sensorwatch.operators.publish import reading_records_out
 from sensorwatch.session import HadoopFs, use_utc, work_dir
@@ -210,3 +210,31 @@ def sensor_glitches(spark: SparkSession, folder: str, out: str | None = None) ->
     sensors.glitches(once).write.partitionBy("is_glitch").parquet(out)
     found = spark.read.schema(_JUDGED).parquet(out).where("is_glitch")
     return found.select("sensor_id", "timestamp", "temperature", "humidity", "t_median", "n")
+
+
+def sensor_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensors to recalibrate: when each one's temperature level changed most, and both levels.
+
+    Repeated rows count once and glitches not at all.
+    """
+    use_utc(spark)
+    clean = f"{work_dir(spark, 'sensor-drift')}/clean"
+    once = dedup.distinct_archive_rows(tables.sensor_readings(spark, folder)).drop("copies")
+    sensors.glitches(once).where("not is_glitch").select("sensor_id", "timestamp", "temperature").write.parquet(clean)
+    return levels.level_shifts(spark.read.parquet(clean))
+
+
+QUANTILES = {"t_p05": 0.05, "t_p50": 0.5, "t_p95": 0.95}
+
+
+def sensor_period_quantiles(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Temperature quantiles per sensor for days and months, from daily summaries.
+
+    ``out`` keeps the summaries, from which any other period can be answered without the archive.
+    """
+    use_utc(spark)
+    out = out or work_dir(spark, "temperature-summaries")
+    levels.daily_summaries(tables.sensor_readings(spark, folder)).write.parquet(out)
+    stored = spark.read.parquet(out)
+    days, months = (levels.period_quantiles(stored, period, QUANTILES) for period in ("day", "month"))
+    return days.unionByName(months)

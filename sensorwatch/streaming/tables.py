@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from sensorwatch.operators import windows as win
 from sensorwatch.operators.alerts import decode_alerts, typed_alerts
+from sensorwatch.operators.audit import alert_delays, dedup_alert_feed
+from sensorwatch.operators.decode import decode_readings
 from sensorwatch.operators.publish import reading_records_out
 from sensorwatch.plans.alerts import ALERT_OUTPUT
 from sensorwatch.plans.readings import events_as_readings
@@ -145,6 +147,29 @@ def alert_feed_stream_read(spark: SparkSession, folder: str, state: str | None =
     return spark.read.parquet(out)
 
 
+def alert_delay_audit(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """How long each published alert took since the newest reading that could have led to it.
+
+    Both topics are read as streams, which land their decoded records side by side; the audit joins
+    what has landed. So no record is ever late and the order of arrival changes nothing. ``state`` holds
+    the landed records and the checkpoints; a later run with the same folder reads only new records.
+    """
+    use_utc(spark)
+    root = state or work_dir(spark, "alert-delays")
+    records = table_stream(spark, folder, "reading_records", RECORD_SCHEMA).select("value", F.col("timestamp").alias("arrived"))
+    landed = {
+        "readings": decode_readings(records, keep=("arrived",)).select("timestamp", "arrived").where("timestamp is not null"),
+        "alerts": decode_alerts(
+            table_stream(spark, folder, "alert_records", RECORD_SCHEMA), keep=("topic", "partition", "offset", "timestamp")
+        ),
+    }
+    for name, stream in landed.items():
+        writer = stream.writeStream.format("parquet").option("path", f"{root}/{name}").option("checkpointLocation", f"{root}/{name}-checkpoint")
+        run_available(writer, spark)
+    readings, alerts = (spark.read.schema(stream.schema).parquet(f"{root}/{name}") for name, stream in landed.items())
+    return alert_delays(dedup_alert_feed(alerts), readings)
+
+
 SESSION_DDL = "sensor_id INT, session_start TIMESTAMP, session_end TIMESTAMP, n_readings BIGINT"
 
 
