@@ -72,6 +72,10 @@ class HadoopFs:
     def _path(self, p: str):
         return self._jvm.org.apache.hadoop.fs.Path(p)
 
+    def qualified(self, p: str) -> str:
+        """The path with the file system that Spark takes it to be on, as other readers need it."""
+        return self._fs.makeQualified(self._path(p)).toString()
+
     def mkdirs(self, p: str) -> None:
         self._fs.mkdirs(self._path(p))
 
