@@ -1,9 +1,10 @@
 """Benchmark decontamination: find passages of test items inside training documents.
 
 The words of every test item are cut into windows of n consecutive words. Their hashes form a
-small table that is broadcast, unless it is larger than a stated bound, in which case Spark
-joins by shuffling. Every window of every document is looked up in it, and the words of each
-hit are compared. Everything runs as DataFrame operations.
+small table that is broadcast. Every window of every document is looked up in it, and the words of
+each hit are compared. If the table is larger than a stated bound, Spark joins by shuffling: then
+only hashes and positions travel, and words are fetched for the documents with hits. Everything
+runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from sensorwatch.llm.text import alphanumeric_words, positions, without_documents
 
 WINDOW_WORDS = 13
-MAX_BROADCAST_WINDOWS = 2_000_000
+#: About so many bytes of test windows are broadcast at most.
+MAX_BROADCAST_BYTES = 256 << 20
 #: A document is contaminated if at least one in so many of its words is hit.
 ONE_WORD_IN = 20
 
@@ -54,7 +56,37 @@ def item_windows(items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFram
     )
 
 
-def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def _broadcast_hits(hashed: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """doc_id, text_hash, n_words, and the start, length and items of each hit; one row at least per document."""
+    # The first entry of each document matches nothing and carries the document itself along.
+    document = F.array(F.struct(F.lit(0).alias("length"), F.lit(0).alias("start"), F.lit(None).cast("long").alias("hash")))
+    looked_up = hashed.select(
+        "doc_id", "text_hash", "words", F.concat(document, *[_window_hashes(n) for n in lengths]).alias("entries")
+    ).select("doc_id", "text_hash", "words", F.size("words").cast("long").alias("n_words"), F.inline_outer("entries"))
+    return looked_up.join(F.broadcast(windows), "hash", "left").where(
+        (F.col("start") == 0) | (F.slice("words", F.greatest("start", F.lit(1)), F.col("length")) == F.col("window"))
+    )
+
+
+def _shuffled_hits(hashed: DataFrame, windows: DataFrame, lengths: list[int]) -> DataFrame:
+    """The same for a table of windows that is too large to broadcast."""
+    entries = hashed.select("doc_id", "text_hash", F.explode(F.concat(*[_window_hashes(n) for n in lengths])).alias("entry"))
+    possible = (
+        entries.select(F.col("doc_id").alias("hit_id"), F.col("text_hash").alias("hit_text"), "entry.*")
+        .join(windows, "hash")
+        .groupBy("hit_id", "hit_text")
+        .agg(F.collect_set(F.struct("start", "length", "window", "items")).alias("hits"))
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("hit_id")) & F.col("text_hash").eqNullSafe(F.col("hit_text"))
+    real = F.filter("hits", lambda h: F.slice("words", h["start"], h["length"]) == h["window"])
+    return hashed.join(possible, same, "left").select(
+        "doc_id", "text_hash", F.size("words").cast("long").alias("n_words"), F.inline_outer(real)
+    )
+
+
+def find_contamination(
+    docs: DataFrame, items: DataFrame, window_words: int = WINDOW_WORDS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
     """For each document (doc_id, text): text_hash, the ``xxhash64`` of its text; n_words; spans, the (start, length) of every window of
     an item (item_id, text) in it, words counted from 1; n_hit, the words inside any span; items,
     the sorted ids of the items found; and contaminated.
@@ -64,18 +96,11 @@ def find_contamination(docs: DataFrame, items: DataFrame, window_words: int = WI
     """
     windows = item_windows(items, window_words).cache()
     lengths = {window_words} | {r[0] for r in windows.select(F.size("window")).distinct().collect()}
-    if windows.count() <= MAX_BROADCAST_WINDOWS:
-        windows = F.broadcast(windows)
-    # The first entry of each document matches nothing and carries the document itself along.
-    document = F.array(F.struct(F.lit(0).alias("length"), F.lit(0).alias("start"), F.lit(None).cast("long").alias("hash")))
-    looked_up = (
-        _hashed_words(docs, "doc_id", F.xxhash64("text").alias("text_hash"))
-        .select("doc_id", "text_hash", "words", F.concat(document, *[_window_hashes(n) for n in sorted(lengths)]).alias("entries"))
-        .select("doc_id", "text_hash", "words", F.size("words").cast("long").alias("n_words"), F.inline_outer("entries"))
-    )
-    found = looked_up.join(windows, "hash", "left").where(
-        (F.col("start") == 0) | (F.slice("words", F.greatest("start", F.lit(1)), F.col("length")) == F.col("window"))
-    )
+    # Each word takes some 16 bytes beside its letters, each window and item some 64.
+    weight = F.octet_length(F.array_join("window", "")) + 16 * F.size("window") + 64 * (1 + F.size("items"))
+    n_bytes = windows.agg(F.coalesce(F.sum(weight), F.lit(0))).first()[0]
+    hits = _broadcast_hits if n_bytes <= max_broadcast_bytes else _shuffled_hits
+    found = hits(_hashed_words(docs, "doc_id", F.xxhash64("text").alias("text_hash")), windows, sorted(lengths))
     span = F.when(F.col("start") > 0, F.struct("start", "length"))
     covered = F.aggregate(
         "spans",

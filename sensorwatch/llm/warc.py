@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorwatch.session import HadoopFs
+
 FRAME_BYTES = 1 << 20
 _SKIPPABLE, _SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 _RECORD_ID = "urn:page:"
@@ -111,8 +114,13 @@ def read_seek_table(file, size: int) -> list[tuple[int, int]]:
     return list(zip(starts, sizes))
 
 
-def _open(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path) if ":/" in path else (fs.LocalFileSystem(), path)
+def _bundles(spark: SparkSession, folder: str) -> str:
+    """Where an archive's bundles lie. Without a scheme, a path is on the file system that Spark writes to."""
+    return HadoopFs(spark, folder).qualified(f"{folder}/bundles")
+
+
+def _open(uri: str) -> tuple[fs.FileSystem, str]:
+    return (fs.LocalFileSystem(), re.sub("^file:/+", "/", uri)) if uri.startswith("file:") else fs.FileSystem.from_uri(uri)
 
 
 def write_archive(spark: SparkSession, pages: DataFrame, folder: str) -> DataFrame:
@@ -135,7 +143,7 @@ def write_archive(spark: SparkSession, pages: DataFrame, folder: str) -> DataFra
         sha1_base32(F.col("payload")).alias("payload_digest"),
         F.when(refers_to.isNull(), F.col("payload")).alias("payload"),
     )
-    target = f"{folder}/bundles"
+    target = _bundles(spark, folder)
     files, path = _open(target)
     files.create_dir(path, recursive=True)
 
@@ -178,7 +186,7 @@ def read_archive(index: DataFrame, folder: str) -> DataFrame:
 
     Each frame is read once, whatever number of its records is wanted.
     """
-    target = f"{folder}/bundles"
+    target = _bundles(index.sparkSession, folder)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, path = _open(target)

@@ -116,6 +116,12 @@ def test_contamination(spark, docs, no_docs):
         r = found[i]
         assert (r.n_words, r.n_hit, r["items"]) == (len(words), len(hit), sorted(names))
         assert r.contaminated == (len(hit) > 0 and 20 * len(hit) >= len(words))
+    # A table of windows that is too large to broadcast gives the same, also for rows without an id.
+    twice = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("long"))).unionByName(docs)
+    columns = ("doc_id", "text_hash", "n_words", "n_hit", "spans", "items", "contaminated")
+    plain = lambda df: Counter(str(tuple(r)) for r in df.select(*columns).collect())
+    joined = plain(contamination.find_contamination(twice, items, max_broadcast_bytes=-1))
+    assert joined == plain(contamination.find_contamination(twice, items)) and len(joined) > len(texts)
     kept = contamination.remove_contaminated(docs, items)
     assert kept.columns == docs.columns and kept.count() == sum(not r.contaminated for r in found.values())
     assert contamination.find_contamination(no_docs, items).count() == 0
