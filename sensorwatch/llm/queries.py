@@ -148,9 +148,11 @@ URL_RULES = [
 
 
 def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Which pages the crawl's URL rules allow or block."""
+    """Which pages the crawl's URL rules allow or block; addresses that gave a blank page are blocked."""
+    pages = read_table(spark, folder, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
-    return url_filter.judge_urls(spark, read_table(spark, folder, "pages"), rules)
+    blank = pages.where(~F.coalesce(F.col("html").rlike(r"\S"), F.lit(False))).select("url", F.lit("block").alias("verdict"))
+    return url_filter.judge_urls(spark, pages, rules, blank)
 
 
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:

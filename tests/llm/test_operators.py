@@ -364,3 +364,28 @@ def test_sketches_rarely_drop_a_similar_pair():
         "sketch": np.packbits(np.arange(near_duplicates.SKETCH_BITS) < bits).view(np.uint64)[None],
     }
     assert near_duplicates.similar_by_sketch(block(0), block(far), 0.8).all()
+
+
+def test_rules_of_many_lengths_and_listed_addresses(spark, monkeypatch):
+    # Made-up rules and pages; rules share the starts of their paths.
+    draw = random.Random(8)
+    path = lambda: "/" + "".join(draw.choices("ab/", k=draw.randrange(12)))
+    rules = {(draw.choice(["net", "x.net", "y.x.net"]), path()[draw.randrange(2) :]): draw.choice(["allow", "block"]) for _ in range(150)}
+    urls = [f"http://{draw.choice(['y.x.net', 'X.net', 'other.org'])}{path()}?q" for _ in range(300)] + [None, "x.net/a", "http://", "s://Other.org:443/a/#f"]
+    listed = {"other.org/a": "block", "other.org/ab?q": "block"}
+    table = [(f"https://{url}", verdict) for url, verdict in listed.items()] + [(None, "block"), ("https://other.org/b", None)]
+    expected = []
+    for i, url in enumerate(urls):
+        rest = (url or "").partition("://")[2]
+        host = lower(re.match("[^/?#]*", rest)[0])
+        own = re.match("[^/?#]*([^?#]*)", rest)[1]
+        fits = [(len(h + p), h + p, v) for (h, p), v in rules.items() if (host == h or host.endswith(f".{h}")) and own.startswith(p)]
+        address = host.removesuffix(":443") + own.rstrip("/") + ("?q" if "?q" in rest else "")
+        _, rule, verdict = max(fits, default=(0, None, listed.get(address, "allow")))
+        expected.append((i, host, own, rule, verdict))
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    given = spark.createDataFrame([(*k, v) for k, v in rules.items()], "host string, path string, verdict string")
+    judge = lambda: sorted(tuple(r) for r in url_filter.judge_urls(spark, pages, given, spark.createDataFrame(table, "url string, verdict string")).collect())
+    assert judge() == expected and any(e[3] is None and e[4] == "block" for e in expected)
+    monkeypatch.setattr(url_filter, "MAX_BROADCAST_ROWS", 0)
+    assert judge() == expected
