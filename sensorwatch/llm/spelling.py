@@ -25,8 +25,10 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES_AT_ONCE = 1 << 20
-#: Above this many words the filter would be too large to send to every task.
-MAX_FILTER_WORDS = 100_000_000
+#: The filter passes through the driver, so it has this many 64-bit blocks at most.
+MAX_FILTER_BLOCKS = 1 << 21
+#: With more words a filter of that size would let most codes pass, so it is left out.
+MAX_FILTER_WORDS = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -126,6 +128,18 @@ def nearby_codes(spark: SparkSession, word: Column, alphabet: int, present: np.n
     return codes(word)
 
 
+def near_words(made: DataFrame, coded: DataFrame) -> DataFrame:
+    """word, other and other_n of all words one edit apart, given the codes ``made`` from words
+    (word, code) and the words' own (word, n, code).
+
+    Spark estimates the generated codes by the small file of words that they come from, and would
+    send them all to every task through the driver. So the join is always by shuffle.
+    """
+    others = coded.select("code", F.col("word").alias("other"), F.col("n").alias("other_n"))
+    # A word is at distance 0 from itself; -1 stands for more than one edit.
+    return made.join(others.hint("merge"), "code").where(F.levenshtein("word", "other", 1) == 1)
+
+
 def spelling_groups(spark: SparkSession, docs: DataFrame, folder: str, settings: Spelling = Spelling()) -> DataFrame:
     """word, n, n_near, form, form_n and root of each word in ``docs`` (text) that counts.
 
@@ -143,17 +157,13 @@ def spelling_groups(spark: SparkSession, docs: DataFrame, folder: str, settings:
     words = store(vocabulary(docs, settings), "words")
     coded = store(words.select("word", "n", reduced_code(F.col("word"), settings.symbols).alias("code")), "codes")
     n_words = words.count()
-    blocks = 1 << max(4, (n_words // bloom.KEYS_PER_BLOCK).bit_length())
-    present = bloom.build(coded.select("code"), n_words, blocks) if n_words <= MAX_FILTER_WORDS else None
+    present = bloom.build(coded.select("code"), n_words, MAX_FILTER_BLOCKS) if n_words <= MAX_FILTER_WORDS else None
     made = words.repartition(F.col("word")).select("word", F.explode(nearby_codes(spark, F.col("word"), settings.symbols, present)).alias("code"))
-    others = coded.select("code", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    # A word is at distance 0 from itself; -1 stands for more than one edit.
-    near = made.join(others, "code").where(F.levenshtein("word", "other", 1) == 1)
     best = F.min(F.struct((-F.col("other_n")).alias("n"), "other")).alias("best")
-    near = near.groupBy("word").agg(F.count("*").alias("n_near"), best)
+    near = near_words(made, coded).groupBy("word").agg(F.count("*").alias("n_near"), best)
     chosen = F.col("n_near").isNotNull() & (-F.col("best.n") >= settings.dominance * F.col("n"))
     grouped = store(
-        words.join(near, "word", "left").select(
+        words.join(near.hint("merge"), "word", "left").select(
             "word",
             "n",
             F.coalesce("n_near", F.lit(0)).alias("n_near"),
@@ -162,7 +172,7 @@ def spelling_groups(spark: SparkSession, docs: DataFrame, folder: str, settings:
         ),
         "forms",
     )
-    return grouped.join(_roots(grouped, store), "word", "left").withColumn("root", F.coalesce("root", "word"))
+    return grouped.join(_roots(grouped, store).hint("merge"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
 def _roots(grouped: DataFrame, store) -> DataFrame:
@@ -175,7 +185,7 @@ def _roots(grouped: DataFrame, store) -> DataFrame:
     while True:
         step += 1
         further = follow.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        moved = follow.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+        moved = follow.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
         moved = store(moved, f"roots-{step}")
         follow = moved.drop("moved")
         if moved.where("moved").isEmpty():

@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from sensorwatch.llm import spelling
 
 
@@ -58,3 +60,13 @@ def test_no_words(spark, tmp_path):
     docs = spark.createDataFrame([(None,), ("one two",)], "text string")
     assert spelling.spelling_groups(spark, docs, f"{tmp_path}/none").count() == 0
     assert spelling.spelling_groups(spark, docs.where("false"), f"{tmp_path}/empty").count() == 0
+
+
+def test_generated_codes_are_not_sent_through_the_driver(spark, tmp_path):
+    spark.createDataFrame([("stone", 9), ("stonee", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    words = spark.read.parquet(f"{tmp_path}/words")
+    coded = words.select("word", "n", spelling.reduced_code(F.col("word"), 8).alias("code"))
+    made = words.select("word", F.explode(spelling.nearby_codes(spark, F.col("word"), 8, None)).alias("code"))
+    near = spelling.near_words(made, coded).select("word", "other", "other_n")
+    assert {tuple(r) for r in near.collect()} == {("stone", "stonee", 3), ("stonee", "stone", 9)}
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
