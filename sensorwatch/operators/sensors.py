@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sensorwatch.functions.bands import breaks_rule
 from sensorwatch.functions.means import finish_mean, merge_frames
@@ -130,6 +133,31 @@ def flooding_sensors(readings: DataFrame, arrived: str, share: int = 10) -> Data
     )
 
 
+def middle_values(values: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lower and upper middle value of ``values[first:last]`` for each of many such ranges.
+
+    The values' ranks are split by one bit after the other, and each range follows the half that
+    holds its middle. So the time hardly depends on how long the ranges are.
+    """
+    distinct, rank = np.unique(values, return_inverse=True)
+    n = last - first
+    left, right, k = np.tile(first, 2), np.tile(last, 2), np.concatenate([(n - 1) // 2, n // 2])
+    found = np.zeros(len(k), np.int64)
+    for bit in reversed(range((len(distinct) - 1).bit_length())):
+        upper = (rank >> bit & 1).astype(bool)
+        lower_before = np.concatenate([[0], np.cumsum(~upper)])
+        from_left, from_right = lower_before[left], lower_before[right]
+        n_lower = from_right - from_left
+        up = k >= n_lower
+        found |= up.astype(np.int64) << bit
+        k = np.where(up, k - n_lower, k)
+        left = np.where(up, lower_before[-1] + left - from_left, from_left)
+        right = np.where(up, lower_before[-1] + right - from_right, from_right)
+        rank = np.concatenate([rank[~upper], rank[upper]])
+    low, high = np.split(distinct[found], 2)
+    return low, high
+
+
 def with_local_median(readings: DataFrame, around_seconds: int = 1_800) -> DataFrame:
     """``readings`` (sensor_id, timestamp, temperature and others) with the exact median of the
     sensor's temperatures around each of them and their number, as ``median`` and ``n_near``.
@@ -138,7 +166,7 @@ def with_local_median(readings: DataFrame, around_seconds: int = 1_800) -> DataF
     of temperatures as they are written.
 
     A sensor's readings are cut into stretches of time that overlap by the frame, so that one that
-    sends very many is spread over tasks.
+    sends very many is spread over tasks. The time for a stretch grows little faster than its readings.
     """
     frame, stretch = F.lit(around_seconds * _US), F.lit(4 * around_seconds * _US)
     us = F.unix_micros("timestamp")
@@ -146,15 +174,22 @@ def with_local_median(readings: DataFrame, around_seconds: int = 1_800) -> DataF
     cut = readings.select(
         "*", us.alias("us"), part(us).alias("own"), F.explode(F.array_distinct(F.array(part(us - frame), part(us), part(us + frame)))).alias("part")
     )
-    near = Window.partitionBy("sensor_id", "part").orderBy("us").rangeBetween(-around_seconds * _US, around_seconds * _US)
-    values = F.array_sort(F.collect_list(F.col("temperature").cast("decimal(30,12)")).over(near))
-    n = F.size("values")
-    middle = (F.get("values", F.floor((n - 1) / 2).cast("int")) + F.get("values", F.floor(n / 2).cast("int"))) / 2
-    return (
-        cut.withColumn("values", values)
-        .where("own = part")
-        .select(*readings.columns, middle.alias("median"), n.cast("long").alias("n_near"))
-    )
+    columns = readings.columns
+
+    def middles(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("us")
+        us = rows["us"].to_numpy()
+        own = np.flatnonzero(rows["own"].to_numpy() == rows["part"].to_numpy())
+        first = np.searchsorted(us, us[own] - around_seconds * _US, "left")
+        last = np.searchsorted(us, us[own] + around_seconds * _US, "right")
+        low, high = middle_values(rows["temperature"].to_numpy(), first, last)
+        kept = rows.select(columns).take(pa.array(own))
+        return kept.append_column("low", pa.array(low)).append_column("high", pa.array(high)).append_column("n_near", pa.array(last - first))
+
+    schema = StructType([*readings.schema.fields]).add("low", "double").add("high", "double").add("n_near", "long")
+    found = cut.groupBy("sensor_id", "part").applyInArrow(middles, schema)
+    written = lambda c: F.col(c).cast("decimal(30,12)")
+    return found.select(*columns, ((written("low") + written("high")) / 2).alias("median"), "n_near")
 
 
 def glitches(readings: DataFrame, tolerated: int = 10, least_near: int = 3) -> DataFrame:

@@ -5,7 +5,9 @@ import math
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from sensorwatch.operators import sensors
 from sensorwatch.plans import readings
@@ -69,6 +71,25 @@ def test_ties_bounds_and_single_readings(spark):
     assert_same_rows(found, plain_glitches(rows))
 
 
+def test_middles_of_long_ranges():
+    draw = np.random.default_rng(5)
+    for values in (draw.integers(0, 40, 500) / 4, draw.normal(size=301), np.ones(7)):
+        first = draw.integers(0, len(values), 300)
+        last = np.minimum(len(values), first + draw.integers(1, len(values), 300))
+        low, high = sensors.middle_values(values, first, last)
+        for a, b, x, y in zip(first, last, low, high):
+            own = np.sort(values[a:b])
+            assert (x, y) == (own[(b - a - 1) // 2], own[(b - a) // 2])
+
+
+def test_a_sensor_that_sends_very_many_readings(spark):
+    # 400,000 made-up readings of one sensor within an hour: each has all others around it, or most.
+    at = F.timestamp_micros(F.lit(1_772_000_000_000_000) + F.col("id") * 5_000)
+    rows = spark.range(400_000).select(F.lit(1).alias("sensor_id"), at.alias("timestamp"), (F.col("id") % 7).cast("double").alias("temperature"))
+    found = sensors.with_local_median(rows).agg(F.count("*"), F.min("median"), F.max("median"), F.max("n_near")).first()
+    assert [int(x) for x in found] == [400_000, 3, 3, 400_000]
+
+
 def test_sessions(spark, folder):
     times, expected = defaultdict(list), []
     for r in spark.read.parquet(f"{folder}/sensor_readings.parquet").where("timestamp is not null").collect():
