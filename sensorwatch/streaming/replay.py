@@ -23,6 +23,8 @@ from pyspark.sql.types import StructType
 from sensorwatch.session import HadoopFs, conf_override
 
 BATCH_COLUMN = "replay_batch"
+#: Row groups are the least that a task can read. Small ones let all tasks share a micro-batch.
+ROW_GROUP_BYTES = 4 << 20
 _LOG_OFFSET = re.compile(r"logOffset\W*(\d+)")
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -57,7 +59,7 @@ class BatchReplay:
         else:
             # Brings the rows of a batch together, but still splits large batches.
             staged = staged.hint("rebalance", BATCH_COLUMN)
-        staged.write.partitionBy(BATCH_COLUMN).parquet(self.staged)
+        staged.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(BATCH_COLUMN).parquet(self.staged)
         self.fs.mkdirs(self.feed)
 
     def batches(self) -> list[int]:

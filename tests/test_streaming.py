@@ -179,3 +179,12 @@ def test_late_data_trace(spark):
     run_batches(replay, build, replay.batches())
     got = {(r.window_start - start).total_seconds(): r.total for r in spark.read.parquet(f"{root}/out").collect()}
     assert got == {-30.0: 5.0, 0.0: 5.0, 60.0: 34.0, 90.0: 2.0}
+
+
+def test_tasks_share_a_large_micro_batch(spark, tmp_path):
+    table = spark.range(0, 200_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 512).alias("value"), F.lit(1).alias("batch"))
+    replay = BatchReplay(spark, table, F.col("batch"), f"{tmp_path}/replay", one_file_per_batch=True, drop=("batch",))
+    replay.release(1)
+    rows = spark.read.parquet(f"{replay.feed}/*")
+    assert rows.count() == 200_000
+    assert rows.select("value", F.spark_partition_id().alias("task")).where("value is not null").select("task").distinct().count() > 2
