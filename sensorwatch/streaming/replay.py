@@ -24,7 +24,10 @@ from sensorwatch.session import HadoopFs, conf_override
 
 BATCH_COLUMN = "replay_batch"
 #: Row groups are the least that a task can read. Small ones let all tasks share a micro-batch.
-ROW_GROUP_BYTES = 4 << 20
+ROW_GROUP_BYTES = 1 << 20
+#: The least that Spark gives to a task, about a compressed row group. By default it is 4 MB, which
+#: holds a whole micro-batch of some 100,000 records, and decoding those takes seconds.
+_SHARED_READS = {"spark.sql.files.openCostInBytes": str(ROW_GROUP_BYTES // 4)}
 _LOG_OFFSET = re.compile(r"logOffset\W*(\d+)")
 _NO_DATA_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
 
@@ -141,13 +144,14 @@ def run_batches(
     The query starts (or resumes, when its checkpoint exists) and stops at the end,
     leaving offsets, watermark and open windows in its checkpoint.
     """
-    query = start_without_idle_batches(build(replay.source()), replay.spark, state_partitions)
-    try:
-        for b in batches:
-            replay.release(b)
-            await_batch(query, replay.released)
-        if closing_batch:
-            replay.release_empty()
-            await_batch(query, replay.released)
-    finally:
-        query.stop()
+    with conf_override(replay.spark, _SHARED_READS):
+        query = start_without_idle_batches(build(replay.source()), replay.spark, state_partitions)
+        try:
+            for b in batches:
+                replay.release(b)
+                await_batch(query, replay.released)
+            if closing_batch:
+                replay.release_empty()
+                await_batch(query, replay.released)
+        finally:
+            query.stop()

@@ -188,3 +188,17 @@ def test_tasks_share_a_large_micro_batch(spark, tmp_path):
     rows = spark.read.parquet(f"{replay.feed}/*")
     assert rows.count() == 200_000
     assert rows.select("value", F.spark_partition_id().alias("task")).where("value is not null").select("task").distinct().count() > 2
+
+
+def test_tasks_share_a_micro_batch_of_a_few_megabytes(spark, tmp_path):
+    table = spark.range(0, 40_000, 1, 1).select(F.sha2(F.col("id").cast("string"), 256).alias("value"), F.lit(1).alias("batch"))
+    replay = BatchReplay(spark, table, F.col("batch"), f"{tmp_path}/replay", one_file_per_batch=True, drop=("batch",))
+
+    def build(records):
+        tasks = records.select("value", F.spark_partition_id().alias("task")).where("value is not null")
+        return tasks.writeStream.format("parquet").option("path", f"{tmp_path}/out").option("checkpointLocation", f"{tmp_path}/checkpoint")
+
+    run_batches(replay, build, replay.batches())
+    read = spark.read.parquet(f"{tmp_path}/out")
+    assert read.count() == 40_000
+    assert read.select("task").distinct().count() > 1
