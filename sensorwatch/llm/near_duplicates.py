@@ -5,6 +5,9 @@ one of each class goes on. MinHash values in bands put similar sets into common
 sifting, each set is also sampled by one MinHash value per bin, and the samples are folded into a
 bitmap of parities: samples that two sets share cancel out, so the population count of the XOR of
 two bitmaps gives the number of samples that differ, most precisely where similarity is high.
+A second bitmap holds the parities of the whole set. It can't show more differences than there are,
+so it rules pairs out for certain; in a large group of copies that are a little too far apart, that
+spares comparing nearly every whole set with every other.
 
 Comparing all members of a bucket would grow with the square of its size, so it is done in two
 steps. First each member is compared with the bucket's smallest id, by bitmap as well. The links found are closed
@@ -57,16 +60,21 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         yield shingles[np.concatenate([[True], shingles[1:] != shingles[:-1]])] if size else shingles
 
 
+def _parities(hashes: np.ndarray) -> bytes:
+    """A bitmap of whether an odd number of hashes falls on each of its places."""
+    places = (hashes * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - (SKETCH_BITS - 1).bit_length())
+    return np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+
+
 def _sketch(shingles: np.ndarray) -> tuple[int, bytes]:
     """The number of samples and their parity bitmap; the smallest hash of each bin is a sample."""
     bins = shingles >> np.uint64(64 - (BINS - 1).bit_length())
     samples = shingles[np.concatenate([[True], bins[1:] != bins[:-1]])]
-    places = (samples * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - (SKETCH_BITS - 1).bit_length())
-    return len(samples), np.packbits(np.bincount(places.astype(np.int64), minlength=SKETCH_BITS) & 1).tobytes()
+    return len(samples), _parities(samples)
 
 
-_SKETCH = ("n_shingles", "n_samples", "sketch")
-_SIGNATURE = "n_shingles: long, set_a: long, set_b: long, bands: array<long>, n_samples: int, sketch: binary"
+_SKETCH = ("n_shingles", "n_samples", "sketch", "parities")
+_SIGNATURE = "n_shingles: long, set_a: long, set_b: long, bands: array<long>, n_samples: int, sketch: binary, parities: binary"
 
 
 def signature(text: Column, settings: NearDuplicates) -> Column:
@@ -91,10 +99,11 @@ def signature(text: Column, settings: NearDuplicates) -> Column:
             "bands": bands.view(np.int64),
             "n_samples": samples,
             "sketch": sketch,
+            "parities": _parities(shingles),
         }
 
     kind = pa.struct(
-        [("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("n_samples", pa.int32()), ("sketch", pa.binary())]
+        [("n_shingles", pa.int64()), ("set_a", pa.int64()), ("set_b", pa.int64()), ("bands", pa.list_(pa.int64())), ("n_samples", pa.int32()), ("sketch", pa.binary()), ("parities", pa.binary())]
     )
 
     @F.arrow_udf(_SIGNATURE.replace(": ", ":").join(["struct<", ">"]))
@@ -139,10 +148,18 @@ def similar_by_sketch(one: dict[str, np.ndarray], other: dict[str, np.ndarray],
     return (np.minimum(size, size2) >= least * np.maximum(size, size2)) & (shared + 4.5 * noise + 0.25 >= least * filled)
 
 
+def may_link(one: dict[str, np.ndarray], other: dict[str, np.ndarray], least: float) -> np.ndarray:
+    """Like :func:`similar_by_sketch`, without the pairs whose whole sets differ too much for certain."""
+    differ = np.bitwise_count(one["parities"] ^ other["parities"]).sum(-1, dtype=np.int64)
+    allowed = (1 - least) / (1 + least) * (one["n_shingles"] + other["n_shingles"])
+    return (differ <= allowed + 1e-6) & similar_by_sketch(one, other, least)
+
+
 def _sketches(values: pa.StructArray) -> dict[str, np.ndarray]:
-    """The fields that :func:`similar_by_sketch` compares, one row for each set."""
+    """The fields that :func:`may_link` compares, one row for each set."""
     found = {k: values.field(k).to_numpy(zero_copy_only=False) for k in ("n_shingles", "n_samples")}
-    return found | {"sketch": np.frombuffer(b"".join(values.field("sketch").to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)}
+    bitmap = lambda k: np.frombuffer(b"".join(values.field(k).to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
+    return found | {k: bitmap(k) for k in ("sketch", "parities")}
 
 
 def _may_link(one: Column, other: Column, percent: int) -> Column:
@@ -150,7 +167,7 @@ def _may_link(one: Column, other: Column, percent: int) -> Column:
 
     @F.arrow_udf("boolean")
     def test(left: pa.Array, right: pa.Array) -> pa.Array:
-        return pa.array(similar_by_sketch(_sketches(left), _sketches(right), percent / 100))
+        return pa.array(may_link(_sketches(left), _sketches(right), percent / 100))
 
     return test(one, other)
 
@@ -170,7 +187,7 @@ def _compare_blocks(settings: NearDuplicates) -> Column:
             column["bands"] = values.field("bands").flatten().to_numpy(zero_copy_only=False).reshape(-1, settings.bands)
             outside, inside = ({k: v[chosen] for k, v in column.items()} for chosen in (column["outside"], ~column["outside"]))
             across, down = ({k: np.expand_dims(v[k], axis) for k in _SKETCH} for v, axis in ((outside, 1), (inside, 0)))
-            i, j = np.nonzero(similar_by_sketch(across, down, settings.percent / 100) & (outside["component"][:, None] != inside["component"][None]))
+            i, j = np.nonzero(may_link(across, down, settings.percent / 100) & (outside["component"][:, None] != inside["component"][None]))
             first = (outside["bands"][i] == inside["bands"][j]).argmax(1) == band
             out.append([{"a": int(a), "b": int(b)} for a, b in zip(outside["id"][i[first]], inside["id"][j[first]])])
         return pa.array(out, pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())])))
@@ -253,11 +270,11 @@ class _Run:
         per_part = labelled.join(self.store(mixed.where("low < high"), "mixed"), key)
         outside = F.col("component") != F.col("main")
         sizes = self.store(per_part.where(outside).groupBy(*key).agg(F.count("*").alias("n_outside")), "outside")
-        details = firsts.select(F.col("doc_id").alias("id"), "n_shingles", "n_samples", "sketch", "bands")
+        details = firsts.select(F.col("doc_id").alias("id"), *_SKETCH, "bands")
         rows = per_part.join(sizes, key).join(details, "id")
         blocks = lambda n: F.ceil(F.col(n) / block).cast("int")
         own = lambda n, seed: F.pmod(F.xxhash64("id", F.lit(seed)), blocks(n)).cast("int")
-        member = ["id", "component", "n_shingles", "n_samples", "sketch", "bands"]
+        member = ["id", "component", *_SKETCH, "bands"]
         left = rows.where(outside).select(
             *key, own("n_outside", 1).alias("i"), F.explode(F.sequence(F.lit(0), blocks("n") - 1)).alias("j"), *member, F.lit(True).alias("outside")
         )

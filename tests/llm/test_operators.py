@@ -400,3 +400,21 @@ def test_rules_of_many_lengths_and_listed_addresses(spark, monkeypatch):
     assert judge() == expected and any(e[3] is None and e[4] == "block" for e in expected)
     monkeypatch.setattr(url_filter, "MAX_BROADCAST_ROWS", 0)
     assert judge() == expected
+
+
+def test_sets_a_little_too_far_apart_are_told_by_their_parities():
+    draw = np.random.default_rng(5)
+
+    def pairs(apart: int) -> np.ndarray:
+        """Whether 300 pairs of 150 shingles each, ``apart`` of them own ones, may be linked."""
+        sides = ([], [])
+        for _ in range(300):
+            hashes = draw.integers(0, 1 << 64, 150 + apart, dtype=np.uint64)
+            for side, part in zip(sides, (hashes[:150], hashes[apart:])):
+                (n, sketch), parities = near_duplicates._sketch(np.sort(part)), near_duplicates._parities(part)
+                side.append((150, n, np.frombuffer(sketch, np.uint64), np.frombuffer(parities, np.uint64)))
+        one, other = (dict(zip(near_duplicates._SKETCH, map(np.array, zip(*side)))) for side in sides)
+        return near_duplicates.may_link(one, other, 0.8)
+
+    assert pairs(16).all()  # 134 of 166: 81 percent
+    assert pairs(21).mean() < 0.1  # 129 of 171: 75 percent
