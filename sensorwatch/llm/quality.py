@@ -7,7 +7,7 @@ number of buckets. A document's score is the sum over its n-grams of the log of
 two, divided by its number of words, so long and short documents compare; documents under a fixed
 threshold are rejected. Everything runs as DataFrame operations.
 
-Arrays are exploded with ``explode_outer``: for ``explode``, Spark infers a filter on the
+Arrays are spread over rows by the ``_outer`` functions: for the others, Spark infers a filter on the
 array's size and would compute the array again inside that filter.
 """
 
@@ -31,9 +31,9 @@ MAX_BROADCAST_TRUSTED = 10_000_000
 @dataclass(frozen=True)
 class QualityRules:
     """min_words, max_repeat_percent: the base rules. smoothing: added to each word's
-    count. pair_buckets: number of buckets for pairs of words. pair_smoothing: added to each bucket's
-    count, so that buckets with few pairs, which tell little, hardly matter. frequent: an n-gram is
-    frequent if it makes up one in so many. min_score: log ratio per word that a document needs."""
+    count. pair_buckets: number of buckets for pairs of words, which are sent to every task.
+    pair_smoothing: added to each bucket's count, so that buckets with few pairs, which tell little,
+    hardly matter. frequent: a word is frequent if it makes up one in so many words and pairs. min_score: log ratio per word that a document needs."""
 
     min_words: int = 50
     max_repeat_percent: int = 50
@@ -48,18 +48,23 @@ def _is_pair(rules: QualityRules) -> Column:
     return F.col("hash").between(0, rules.pair_buckets - 1)
 
 
-def _ngrams(docs: DataFrame, rules: QualityRules, *columns: str | Column) -> DataFrame:
-    """The columns and ``hash``, one row per word and pair of adjacent words of ``text``; a null
-    for a text without words. Pairs have their bucket as hash."""
-    hashes = F.transform(space_separated_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes")
-    # The columns are computed before the n-grams are spread over rows, not once for each of them.
-    docs = docs.select(*columns, hashes)
-    kept = [c for c in docs.columns if c != "hashes"]
-    pairs = F.transform(
-        F.slice("hashes", 2, F.size("hashes")),
-        lambda word, i: F.pmod(F.xxhash64(F.get("hashes", i), word), F.lit(rules.pair_buckets).cast("long")),
+def _words(docs: DataFrame, rules: QualityRules, *columns: str | Column) -> DataFrame:
+    """The columns, ``word`` and ``pair``, one row per word of ``text``: the word's hash and the bucket
+    of the pair that it starts, null for the last word. A text without words has one row of nulls.
+
+    Words are hashed after they are spread over rows, in compiled code; functions over whole arrays
+    are interpreted, which takes twice as long.
+    """
+    # The columns are computed before the words are spread over rows, not once for each of them.
+    docs = docs.select(*columns, space_separated_words(F.col("text")).alias("words"))
+    kept = [c for c in docs.columns if c != "words"]
+    word, following = F.xxhash64("spelling"), F.get("words", F.col("place") + 1)
+    bucket = F.pmod(F.xxhash64(word, F.xxhash64(following)), F.lit(rules.pair_buckets).cast("long"))
+    return docs.select(*kept, "words", F.posexplode_outer("words").alias("place", "spelling")).select(
+        *kept,
+        F.when(F.col("spelling").isNotNull(), word).alias("word"),
+        F.when(following.isNotNull(), bucket).alias("pair"),
     )
-    return docs.select(*kept, F.explode_outer(F.concat("hashes", pairs)).alias("hash"))
 
 
 def log_ratios(
@@ -76,8 +81,10 @@ def log_ratios(
         # Texts stay where they are.
         chosen = F.broadcast(chosen)
     flagged = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    both = F.when(F.col("pair").isNotNull(), F.array("word", "pair")).otherwise(F.array("word"))
     counts = (
-        _ngrams(flagged, rules, "trusted")
+        _words(flagged, rules, "trusted")
+        .select("trusted", F.explode_outer(both).alias("hash"))
         .groupBy("hash")
         .agg(F.count("trusted").alias("target"), F.count(F.lit(1)).alias("raw"))
     )
@@ -99,14 +106,18 @@ def log_ratios(
 def word_scores(docs: DataFrame, ratios: DataFrame, rules: QualityRules) -> DataFrame:
     """doc_id, text_hash and score, the log ratio of a text's n-grams per word; none without words.
 
-    Frequent n-grams, of which there can only be a bounded number, are looked up by broadcast and
-    summed up where the text is. Only the few occurrences of others are joined by shuffle.
+    Frequent words, of which there can only be a bounded number, and the buckets of pairs are looked
+    up by broadcast and summed up where the text is. Only the few occurrences of other words are
+    joined by shuffle.
     """
     document = ["doc_id", "text_hash"]
-    words = _ngrams(docs, rules, "doc_id", F.xxhash64("text").alias("text_hash")).where("hash is not null")
-    common = F.broadcast(ratios.where("frequent").select("hash", "log_ratio"))
-    sums = words.join(common, "hash", "left").groupBy(*document).agg(F.sum("log_ratio").alias("total"), F.count_if(~_is_pair(rules)).alias("n"))
-    rare = words.join(common, "hash", "left_anti").join(ratios.where("not frequent"), "hash").groupBy(*document).agg(F.sum("log_ratio").alias("total"))
+    words = _words(docs, rules, "doc_id", F.xxhash64("text").alias("text_hash")).where("word is not null")
+    common = F.broadcast(ratios.where(F.col("frequent") & ~_is_pair(rules)).select(F.col("hash").alias("word"), "log_ratio"))
+    pairs = F.broadcast(ratios.where(_is_pair(rules)).select(F.col("hash").alias("pair"), F.col("log_ratio").alias("pair_ratio")))
+    known = F.coalesce("log_ratio", F.lit(0.0)) + F.coalesce("pair_ratio", F.lit(0.0))
+    sums = words.join(common, "word", "left").join(pairs, "pair", "left").groupBy(*document).agg(F.sum(known).alias("total"), F.count("word").alias("n"))
+    others = ratios.where(~F.col("frequent") & ~_is_pair(rules)).select(F.col("hash").alias("word"), "log_ratio")
+    rare = words.select(*document, "word").join(common, "word", "left_anti").join(others, "word").groupBy(*document).agg(F.sum("log_ratio").alias("total"))
     both = sums.unionByName(rare, allowMissingColumns=True)
     return both.groupBy(*document).agg((F.sum("total") / F.sum("n")).alias("score"))
 
@@ -119,10 +130,14 @@ def _with_repeats(docs: DataFrame) -> DataFrame:
     is left of the hash, so the words of neighbours are compared.
     """
     n, bits, low_bits = F.size("hashes"), F.col("bits"), F.col("low_bits")
+    # None is null. Saying so lets Spark sort plain integers, not objects.
     windows = F.transform(
         positions(0, n - 3),
-        lambda i: F.call_function("shiftleft", F.xxhash64(*[F.get("hashes", i + k) for k in range(3)]), bits)
-        .bitwiseOR(i.cast("long")),
+        lambda i: F.coalesce(
+            F.call_function("shiftleft", F.xxhash64(*[F.get("hashes", i + k) for k in range(3)]), bits)
+            .bitwiseOR(i.cast("long")),
+            F.lit(0).cast("long"),
+        ),
     )
     words_at = lambda place: F.slice("hashes", (place + 1).cast("int"), 3)
     equal_neighbours = F.flatten(

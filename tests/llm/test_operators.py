@@ -97,6 +97,20 @@ def test_the_order_of_words_counts(spark):
     assert found[600].score == pytest.approx(59 / 60 * np.log(100 / 400), rel=0.01)
 
 
+def test_words_are_scored_in_one_row_with_their_pair(spark):
+    texts = [(0, "salt\tand  river\n salt and"), (1, "salt"), (2, " \n"), (3, None)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    rules = quality.QualityRules(pair_buckets=1000)
+    rows = quality._words(docs, rules, "doc_id").collect()
+    hashes = {w: spark.range(1).select(F.xxhash64(F.lit(w))).first()[0] for w in ("salt", "and", "river")}
+    words = ["salt", "and", "river", "salt", "and"]
+    found = [r for r in rows if r.doc_id == 0]
+    assert [r.word for r in found] == [hashes[w] for w in words]
+    assert found[0].pair == found[3].pair != found[1].pair and found[4].pair is None
+    assert all(0 <= r.pair < 1000 for r in found[:4])
+    assert [(r.doc_id, r.word, r.pair) for r in rows[5:]] == [(1, hashes["salt"], None), (2, None, None), (3, None, None)]
+
+
 def test_every_trusted_document_counts(spark):
     docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("river").alias("text"))
     docs = docs.unionByName(spark.range(60_000, 120_000).select(F.col("id").alias("doc_id"), F.lit("stone").alias("text")))
