@@ -49,22 +49,35 @@ def text_only(json: Column) -> Column:
 
 def time_of_text(text: Column) -> Column:
     """A full ISO-8601 time, in UTC if it names no zone; null for a date or time of day alone."""
-    zone = F.when((F.length(text) > 16) & F.substring(text, 17, 30).rlike("[Z+-]"), "").otherwise("Z")
-    return F.when(text.rlike(_DATE_TIME), F.concat(text, zone).try_cast("timestamp"))
+    # In such a text, Z and + stand only in the zone, and - after the date.
+    zoned = text.contains("Z") | text.contains("+") | (F.locate("-", text, 11) > 0)
+    return F.when(text.rlike(_DATE_TIME), F.when(zoned, text).otherwise(F.concat(text, F.lit("Z"))).try_cast("timestamp"))
 
 
-def time_only(json: Column) -> Column:
-    """A JSON value that is a full ISO-8601 text or a whole number of Unix seconds, as a time."""
+def kind(json: Column) -> Column:
+    """The type of a JSON value, such as STRING."""
+    return F.schema_of_variant(json)
+
+
+def as_text(json: Column) -> Column:
+    """A JSON value in text form."""
+    return F.try_variant_get(json, "$", "string")
+
+
+def time_only(json: Column, kind: Column, text: Column) -> Column:
+    """A JSON value that is a full ISO-8601 text or a whole number of Unix seconds, as a time.
+
+    ``kind`` and ``text`` are those of the value. As columns of an earlier select, they are found once
+    for each row, not at every use.
+    """
     seconds = F.try_variant_get(json, "$", "long")
-    whole = (F.schema_of_variant(json) == "BIGINT") & seconds.between(-_LAST_SECOND, _LAST_SECOND)
-    return F.when(_is_text(json), time_of_text(F.try_variant_get(json, "$", "string"))).when(
-        whole, F.timestamp_seconds(seconds)
-    )
+    whole = (kind == "BIGINT") & seconds.between(-_LAST_SECOND, _LAST_SECOND)
+    return F.when(kind == "STRING", time_of_text(text)).when(whole, F.timestamp_seconds(seconds))
 
 
-def number_only(json: Column) -> Column:
+def number_only(json: Column, kind: Column | None = None) -> Column:
     """A JSON number as a double. Of texts, only "NaN" counts, which has no other form in JSON."""
-    kind = F.schema_of_variant(json)
+    kind = F.schema_of_variant(json) if kind is None else kind
     nan = F.when(F.try_variant_get(json, "$", "string") == "NaN", float("nan"))
     return F.when(kind == "STRING", nan).when(kind != "BOOLEAN", F.try_variant_get(json, "$", "double"))
 

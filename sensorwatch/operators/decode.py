@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorwatch.functions.wire import number_only, object_fields, parse_object, time_only, utf8
+from sensorwatch.functions.wire import as_text, kind, number_only, object_fields, parse_object, time_only, utf8
 
 RECORD_ID = ("topic", "partition", "offset")
 READING_FIELDS = ("sensor_id", "timestamp", "temperature", "humidity")
@@ -26,12 +26,17 @@ def decode_readings(records: DataFrame, keep: tuple[str, ...] = RECORD_ID) -> Da
     kept = [F.col(c).alias(f"_kept_{c}") for c in keep]
     parsed = F.inline(F.array(F.struct(parse_object(F.col("value"), _FIELDS).alias("_parsed"))))
     rows = records.select(*kept, parsed).select(*[f"_kept_{c}" for c in keep], *object_fields("_parsed", READING_FIELDS))
-    return rows.select(
+    typed = rows.select(
+        "*",
+        as_text(F.col("timestamp")).alias("_text"),
+        *[kind(F.col(c)).alias(f"_kind_of_{c}") for c in ("timestamp", "temperature", "humidity")],
+    )
+    return typed.select(
         *[F.col(f"_kept_{c}").alias(c) for c in keep],
         "sensor_id",
-        time_only(F.col("timestamp")).alias("timestamp"),
-        number_only(F.col("temperature")).alias("temperature"),
-        number_only(F.col("humidity")).alias("humidity"),
+        time_only(F.col("timestamp"), F.col("_kind_of_timestamp"), F.col("_text")).alias("timestamp"),
+        number_only(F.col("temperature"), F.col("_kind_of_temperature")).alias("temperature"),
+        number_only(F.col("humidity"), F.col("_kind_of_humidity")).alias("humidity"),
     )
 
 

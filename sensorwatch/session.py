@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+#: Parts of a table that a task reads at once, for steps that take seconds for each megabyte, such as
+#: decoding JSON. By default they hold up to 128 MB, and most tasks wait for the last ones.
+EVEN_READS = {"spark.sql.files.maxPartitionBytes": str(16 << 20)}
 
 
 def use_utc(spark: SparkSession) -> None:

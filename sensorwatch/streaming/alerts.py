@@ -22,7 +22,7 @@ from sensorwatch.operators import windows as win
 from sensorwatch.operators.alerts import encode_alerts, route_alerts, typed_alerts
 from sensorwatch.plans.alerts import ALERT_OUTPUT
 from sensorwatch.schemas import DEFAULT_ROUTES, READINGS_TOPIC, SLIDE_SECONDS, WATERMARK_DELAY, WINDOW_SECONDS
-from sensorwatch.session import use_utc, work_dir
+from sensorwatch.session import EVEN_READS, conf_override, use_utc, work_dir
 from sensorwatch.sources import tables
 from sensorwatch.sources.rules import load_rules
 from sensorwatch.sources.topics import (
@@ -215,9 +215,12 @@ def stream_late_data_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     use_utc(spark)
     emitted = _window_stream(spark, folder, "late-counts", WATERMARK_DELAY, with_count=True)
-    totals = win.window_averages(
-        dec.readings_only(tables.reading_records(spark, folder)), with_count=True
-    ).select("window_start", F.col("n").alias("_total"))
+    path = work_dir(spark, "window-totals")
+    with conf_override(spark, EVEN_READS):
+        win.window_averages(
+            dec.readings_only(tables.reading_records(spark, folder)), with_count=True
+        ).select("window_start", F.col("n").alias("_total")).write.parquet(path)
+    totals = spark.read.parquet(path)
     return emitted.join(totals, "window_start", "left").select(
         "window_start", "n", (F.col("_total") - F.col("n")).alias("n_dropped")
     )

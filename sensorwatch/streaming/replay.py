@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from sensorwatch.session import HadoopFs, conf_override
+from sensorwatch.session import EVEN_READS, HadoopFs, conf_override
 
 BATCH_COLUMN = "replay_batch"
 #: Row groups are the least that a task can read. Small ones let all tasks share a micro-batch.
@@ -62,7 +62,8 @@ class BatchReplay:
         else:
             # Brings the rows of a batch together, but still splits large batches.
             staged = staged.hint("rebalance", BATCH_COLUMN)
-        staged.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(BATCH_COLUMN).parquet(self.staged)
+        with conf_override(spark, EVEN_READS):
+            staged.write.option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(BATCH_COLUMN).parquet(self.staged)
         self.fs.mkdirs(self.feed)
 
     def batches(self) -> list[int]:

@@ -236,3 +236,16 @@ def test_first_delivery_wins_in_a_hot_copy_group(spark):
     readings = deduplicated_readings(records).collect()
     assert len(readings) == len(kept)
     assert sum(1 for r in readings if r.temperature == 20.5) == 4
+
+
+def test_readings_are_decoded_with_each_field_looked_at_once(spark):
+    # Made-up records: every form of a zone, and none.
+    zones = {"": 0, "Z": 0, "+02": -2, "-02": 2, "+0200": -2, "-02:00": 2, "Z\n": 0}
+    texts = [f"2026-03-02 10:00{seconds}{zone}" for seconds in (":07", ":07.5") for zone in zones]
+    values = [(i, json.dumps({"timestamp": text}).encode()) for i, text in enumerate(texts)]
+    readings = decode_readings(spark.createDataFrame(values, "offset long, value binary"), keep=("offset",))
+    expected = [36_000_000 + ms + 3_600_000 * h for ms in (7_000, 7_500) for h in zones.values()]
+    found = readings.orderBy("offset").select(F.unix_millis("timestamp") % 86_400_000).collect()
+    assert [r[0] for r in found] == expected
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("schemaOfVariant") == 3
